@@ -131,3 +131,29 @@ def api_adopted(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNT
 def api_adoption_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     src = _sources(spark, base_dir)
     return rp.api_adoption_monthly(src, _base(src, country))
+
+
+# -- multi-cohort jobs ----------------------------------------------------------
+
+def build_cohorts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                  technologies: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """``(country, cohort, origin)`` of the base and technology cohorts; stores them with ``out_dir``."""
+    from sitelens.plans.cohort_pipeline import build_cohorts as build
+
+    return build(_sources(spark, base_dir), country, technologies, out_dir)
+
+
+def cohort_reports(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                   technologies: list[str] | None = None, year: int = 2019) -> DataFrame:
+    """The six monthly reports for every cohort, stacked as ``(report, cohort, month, label, value)``."""
+    from sitelens.plans.cohort_pipeline import cohort_reports as run
+
+    return run(_sources(spark, base_dir), country, technologies, year)
+
+
+def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                               technologies: list[str] | None = None) -> DataFrame:
+    """The 11 web-API pattern counts for the base cohort and every technology cohort."""
+    src = _sources(spark, base_dir)
+    plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
+    return rp.api_adopted(src, plan.cohorts)
