@@ -157,3 +157,266 @@ def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str
     src = _sources(spark, base_dir)
     plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
     return rp.api_adopted(src, plan.cohorts)
+
+
+# -- field data and the country-origin list -------------------------------------
+
+def origin_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.origin_lifetime(_sources(spark, base_dir).field_visits)
+
+
+def top_origins_by_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.top_origins_by_rows(_sources(spark, base_dir).field_visits)
+
+
+def approx_distinct_origins_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.approx_distinct_origins_monthly(_sources(spark, base_dir).field_visits)
+
+
+def fcp_p75_from_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.fcp_p75_from_histogram(_sources(spark, base_dir).field_visits)
+
+
+def connection_fcp_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.connection_fcp_profile(_sources(spark, base_dir).field_visits)
+
+
+def device_mix_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.device_mix_monthly(_sources(spark, base_dir).country_summary)
+
+
+def rank_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.rank_distribution(_sources(spark, base_dir).country_summary)
+
+
+def origin_reach_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.origin_reach_histogram(_sources(spark, base_dir).country_summary)
+
+
+def country_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    return fa.country_overlap(_sources(spark, base_dir).country_summary)
+
+
+def local_origin_churn(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    src = _sources(spark, base_dir)
+    return fa.local_origin_churn(src.field_visits, src.country_summary, country)
+
+
+def stable_local_origins(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    src = _sources(spark, base_dir)
+    return fa.stable_local_origins(src.field_visits, src.country_summary, country)
+
+
+def local_origin_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import field_analysis as fa
+
+    src = _sources(spark, base_dir)
+    return fa.local_origin_history(src.field_visits, src.country_summary)
+
+
+def efconn_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import scorecards as sc
+
+    src = _sources(spark, base_dir)
+    return sc.efconn_share_monthly(rp.efconn_monthly(src, _base(src, country), country))
+
+
+def fcp_monthly_all_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import scorecards as sc
+
+    src = _sources(spark, base_dir)
+    local = co.local_origins_all_countries(src.field_visits, src.country_summary)
+    return sc.fcp_monthly_all_countries(src, local)
+
+
+def cohort_sizes(spark: SparkSession, base_dir: str, technologies: list[str] | None = None) -> DataFrame:
+    from sitelens.operators import scorecards as sc
+
+    src = _sources(spark, base_dir)
+    return sc.cohort_sizes(src, technologies or DEFAULT_TECHNOLOGIES,
+                           periods.latest_crawl_date(src.lighthouse))
+
+
+# -- crawl data ---------------------------------------------------------------------
+
+def audit_pass_rate_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.audit_pass_rate_monthly(src, _base(src, country))
+
+
+def lighthouse_score_buckets(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.lighthouse_score_buckets(src, _base(src, country))
+
+
+def audit_key_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.audit_key_inventory(_sources(spark, base_dir).lighthouse)
+
+
+def report_parse_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.report_parse_quality(_sources(spark, base_dir).lighthouse)
+
+
+def url_match_gap(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.url_match_gap(src, _base(src, country))
+
+
+def crawl_coverage(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.crawl_coverage(src, _base(src, country), periods.latest_crawl_date(src.lighthouse))
+
+
+def _two_newest_lab_crawls(src: Sources) -> tuple[str, str]:
+    dates = periods.newest_first_of_month_dates(src.lighthouse, 2, "mobile")
+    if len(dates) < 2:
+        raise periods.EmptySourceError("fewer than two first-of-month mobile lab crawls")
+    return dates[1], dates[0]
+
+
+def audit_regressions(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    before, after = _two_newest_lab_crawls(src)
+    return ca.audit_regressions(src, _base(src, country), before, after)
+
+
+def performance_change_by_origin(spark: SparkSession, base_dir: str,
+                                 country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    before, after = _two_newest_lab_crawls(src)
+    return ca.performance_change_by_origin(src, _base(src, country), before, after)
+
+
+def heaviest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.heaviest_pages(_sources(spark, base_dir).summary_pages)
+
+
+def resource_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.resource_share_monthly(src, _base(src, country))
+
+
+def page_weight_yoy(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.page_weight_yoy(src, _base(src, country))
+
+
+def late_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.late_row_summary(_sources(spark, base_dir))
+
+
+def tech_adoption_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    src = _sources(spark, base_dir)
+    return ca.tech_adoption_monthly(src, _base(src, country))
+
+
+def tech_co_occurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.tech_co_occurrence(_sources(spark, base_dir).technologies)
+
+
+def tech_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.tech_category_counts(_sources(spark, base_dir).technologies)
+
+
+def approx_distinct_pages_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.approx_distinct_pages_by_app(_sources(spark, base_dir).technologies)
+
+
+def third_party_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.third_party_share(_sources(spark, base_dir).response_bodies)
+
+
+def shared_response_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.shared_response_bodies(_sources(spark, base_dir).response_bodies)
+
+
+# -- profiles ------------------------------------------------------------------------
+
+def _newest_lab_first_of_month(src: Sources) -> str:
+    dates = periods.newest_first_of_month_dates(src.lighthouse, 1, "mobile")
+    if not dates:
+        raise periods.EmptySourceError("no first-of-month mobile lab crawl")
+    return dates[0]
+
+
+def origin_scorecard(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import scorecards as sc
+
+    src = _sources(spark, base_dir)
+    month = periods.latest_field_month(src.field_visits, country)
+    return sc.origin_scorecard(src, co.base_cohort(src, country, month), month,
+                               _newest_lab_first_of_month(src))
+
+
+def field_lab_correlation(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.operators import scorecards as sc
+
+    src = _sources(spark, base_dir)
+    return sc.field_lab_correlation(src, _base(src, country))
+
+
+def technology_scorecard(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                         technologies: list[str] | None = None) -> DataFrame:
+    from sitelens.operators import scorecards as sc
+
+    src = _sources(spark, base_dir)
+    plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
+    return sc.technology_scorecard(src, plan.cohorts, plan.field_month, _newest_lab_first_of_month(src))
