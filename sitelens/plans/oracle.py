@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file states in plain SQL what a job returns for the
 default parameters (country ``id``, the six sample technologies), over views
 named after the source tables.  ``{cohort}`` expands to the shared definition
-of the base cohort.  Approximate jobs share the SQL of their exact form.
+of the base cohort and ``{local_months}`` to local origins per country
+and month.  Approximate jobs share the SQL of their exact form.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ def reference_sql(name: str) -> str:
     """The reference SQL of a job, with shared parts expanded."""
     stem = _SAME_AS.get(name, name)
     text = (_SQL_DIR / f"{stem}.sql").read_text()
-    cohort = (_SQL_DIR / "_cohort.sql").read_text()
-    cohort = "\n".join(line for line in cohort.splitlines() if not line.startswith("--"))
-    return text.replace("{cohort}", cohort.strip())
+    for part in ("cohort", "local_months"):
+        shared = (_SQL_DIR / f"_{part}.sql").read_text()
+        shared = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
+        text = text.replace("{" + part + "}", shared.strip())
+    return text
