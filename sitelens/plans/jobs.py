@@ -420,3 +420,104 @@ def technology_scorecard(spark: SparkSession, base_dir: str, country: str = DEFA
     src = _sources(spark, base_dir)
     plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
     return sc.technology_scorecard(src, plan.cohorts, plan.field_month, _newest_lab_first_of_month(src))
+
+
+# -- ingest ----------------------------------------------------------------------------
+
+def ingest_field_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable field rows in the flat load shape (the quarantine is written by ``load_field_visits``)."""
+    from sitelens.plans import ingest
+
+    return ingest.field_visit_rows(_sources(spark, base_dir).field_visits)[0]
+
+
+def ingest_country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.plans import ingest
+
+    return ingest.country_summary_rows(_sources(spark, base_dir).country_summary)[0]
+
+
+def merge_metrics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.plans import ingest
+
+    return ingest.merged_metrics(_sources(spark, base_dir).metrics_summary)
+
+
+def ingest_lighthouse_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.plans import ingest
+
+    return ingest.lighthouse_score_rows(_sources(spark, base_dir).lighthouse)[0]
+
+
+def ingest_summary_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.plans import ingest
+
+    return ingest.summary_page_rows(_sources(spark, base_dir).summary_pages)
+
+
+def ingest_technologies(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.plans import ingest
+
+    return ingest.technology_rows(_sources(spark, base_dir).technologies)
+
+
+def ingest_response_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.plans import ingest
+
+    return ingest.response_body_rows(_sources(spark, base_dir).response_bodies)
+
+
+# -- streaming ---------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str):
+    from sitelens.session import scratch_path
+    from sitelens.streaming.jobs import StreamPaths
+
+    root = scratch_path(spark, name)
+    return StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
+
+
+def stream_ingest_lighthouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the lab reports of ``base_dir`` into a fresh score table and return it."""
+    from sitelens.streaming import jobs as sj
+
+    return sj.run_ingest_lighthouse(spark, base_dir, _stream_paths(spark, "stream-lighthouse"),
+                                    "lighthouse.parquet")
+
+
+def stream_audit_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.streaming import jobs as sj
+
+    src = _sources(spark, base_dir)
+    return sj.run_audit_counts(spark, base_dir, _base(src, country),
+                               _stream_paths(spark, "stream-audits"), "lighthouse.parquet")
+
+
+def stream_efconn_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.streaming import jobs as sj
+
+    src = _sources(spark, base_dir)
+    return sj.run_efconn_counts(spark, base_dir, _base(src, country), country,
+                                _stream_paths(spark, "stream-efconn"), "field_visits.parquet")
+
+
+def stream_api_adoption(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    from sitelens.streaming import jobs as sj
+
+    src = _sources(spark, base_dir)
+    return sj.run_api_adoption(spark, base_dir, _base(src, country),
+                               _stream_paths(spark, "stream-api"), "response_bodies.parquet")
+
+
+def stream_technology_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.streaming import jobs as sj
+
+    return sj.run_technology_dedup(spark, base_dir, _stream_paths(spark, "stream-tech"),
+                                   "technologies.parquet")
+
+
+def stream_crawl_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sitelens.streaming import jobs as sj
+
+    return sj.run_crawl_daily(spark, base_dir, _stream_paths(spark, "stream-daily"),
+                              "summary_pages.parquet")
