@@ -56,6 +56,20 @@ def exact_ranks(df: DataFrame, group_cols: list[str], value: Column | str,
     count neither as values nor toward a group's presence.  It is applied
     inside the counting aggregate, so it is never pushed below earlier joins.
     """
+    targets = [(label, (lambda n, h=h: rank_of(F.lit(h), n))) for label, h in percents]
+    out = values_at_ranks(df, group_cols, value, targets, include)
+    return out.select(*group_cols, F.col("_label").alias(label_col),
+                      F.col("_v").cast("double").alias(value_col))
+
+
+def values_at_ranks(df: DataFrame, group_cols: list[str], value: Column | str,
+                    targets: list[tuple[str, "object"]],
+                    include: Column | str | None = None) -> DataFrame:
+    """The value at rank ``target(n)`` (1-based, ascending) per group and target label.
+
+    Returns ``(*group_cols, _label, _v)``; ``_v`` keeps the value's type and
+    is null where the group has no non-null values.
+    """
     g = list(group_cols)
     val = F.col(value) if isinstance(value, str) else value
     inc = F.lit(True) if include is None else (F.col(include) if isinstance(include, str) else include)
@@ -77,16 +91,17 @@ def exact_ranks(df: DataFrame, group_cols: list[str], value: Column | str,
               .withColumn("_end", F.sum("_bsum").over(
                   by_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("_n", F.sum("_bsum").over(Window.partitionBy(*g))))
-    targets = (blocks.select(*g, "_part", "_end", "_bsum", "_n", _labels(percents).alias("_l"))
-               .withColumn("_r", rank_of(F.col("_l._h"), F.col("_n")))
-               .where((F.col("_end") - F.col("_bsum") < F.col("_r")) & (F.col("_r") <= F.col("_end")))
-               .select(*g, "_part", F.col("_l._label").alias("_label"),
-                       (F.col("_r") - (F.col("_end") - F.col("_bsum"))).alias("_local")))
-    found = (local.join(targets, [*g, "_part"])
+    label_rows = F.explode(F.array(*[
+        F.struct(F.lit(label).alias("_label"), fn(F.col("_n")).cast("long").alias("_r"))
+        for label, fn in targets]))
+    wanted = (blocks.select(*g, "_part", "_end", "_bsum", label_rows.alias("_t"))
+              .select(*g, "_part", "_end", "_bsum", "_t._label", "_t._r")
+              .where((F.col("_end") - F.col("_bsum") < F.col("_r")) & (F.col("_r") <= F.col("_end")))
+              .select(*g, "_part", "_label",
+                      (F.col("_r") - (F.col("_end") - F.col("_bsum"))).alias("_local")))
+    found = (local.join(wanted, [*g, "_part"])
              .where((F.col("_cum") >= F.col("_local")) & (F.col("_cum") - F.col("_c") < F.col("_local")))
-             .select(*g, F.col("_label"), F.col("_v")))
+             .select(*g, "_label", "_v"))
 
-    every = groups.select(*g, _labels(percents).alias("_l")).select(
-        *g, F.col("_l._label").alias("_label"))
-    return (every.join(found, [*g, "_label"], "left")
-            .select(*g, F.col("_label").alias(label_col), F.col("_v").cast("double").alias(value_col)))
+    every = groups.select(*g, F.explode(F.array(*[F.lit(label) for label, _ in targets])).alias("_label"))
+    return every.join(found, [*g, "_label"], "left").select(*g, "_label", "_v")

@@ -521,3 +521,41 @@ def stream_crawl_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return sj.run_crawl_daily(spark, base_dir, _stream_paths(spark, "stream-daily"),
                               "summary_pages.parquet")
+
+
+# -- learning ------------------------------------------------------------------------------
+
+def fast_site_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out origins with the predicted probability that most real users get a fast paint."""
+    from sitelens.operators import learning
+
+    return learning.fast_site_classifier(_sources(spark, base_dir))
+
+
+def performance_score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted lab performance of the test crawl's pages from their weight summaries."""
+    from sitelens.operators import learning
+
+    return learning.performance_score_regression(_sources(spark, base_dir))
+
+
+# -- clustering and graphs -------------------------------------------------------------------
+
+def fcp_profile_clusters(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                         k: int = 4) -> DataFrame:
+    """Base-cohort origins grouped into ``k`` paint-speed profiles of their newest month."""
+    from sitelens.operators import clustering
+
+    src = _sources(spark, base_dir)
+    month = periods.latest_field_month(src.field_visits, country)
+    cohort = co.base_cohort(src, country, month)
+    return clustering.fcp_profile_clusters(clustering.profile_points(src, cohort, month), k)
+
+
+def tech_stack_communities(spark: SparkSession, base_dir: str, min_pages: int = 2) -> DataFrame:
+    """Communities of technologies that are detected together on pages of the newest crawl."""
+    from sitelens.operators import graph
+
+    src = _sources(spark, base_dir)
+    crawl = periods.latest_date(src.technologies, "mobile")
+    return graph.tech_stack_communities(src.technologies, crawl, min_pages)
