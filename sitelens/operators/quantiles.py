@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 
+# percentile_approx reads rank ceil(p * n) with p as a double, so 0.84 * 100
+# lands just above 84 and picks rank 85.  Nudging p down by far less than one
+# rank in any realistic group keeps the intended rank.
+_FRACTION_NUDGE = 1e-12
+
+
+def fraction(hundredths: int) -> float:
+    """``hundredths / 100`` as the fraction to pass to ``percentile_approx``."""
+    return max(hundredths / 100.0 - _FRACTION_NUDGE, 0.0)
+
 
 def _labels(percents: list[tuple[str, int]]) -> Column:
     return F.explode(F.array(*[
@@ -32,7 +42,7 @@ def approx_ranks(df: DataFrame, group_cols: list[str], value: Column | str,
                  value_col: str = "value", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Approximate rank values per group, one row per group and label."""
     val = F.col(value) if isinstance(value, str) else value
-    fractions = [h / 100.0 for _, h in percents]
+    fractions = [fraction(h) for _, h in percents]
     wide = df.groupBy(*group_cols).agg(
         F.percentile_approx(val, fractions, accuracy).alias("_q"))
     return (wide.select(*group_cols, "_q", _labels(percents).alias("_l"))

@@ -29,7 +29,7 @@ from sitelens.functions.catalog import (
 from sitelens.functions.patterns import pattern_flags
 from sitelens.functions.urls import origin_of_home_page, strip_trailing_slashes
 from sitelens.operators.cohorts import MATCH, Cohort, CohortSet, fan_out, restrict
-from sitelens.operators.quantiles import approx_ranks, exact_ranks
+from sitelens.operators.quantiles import approx_ranks, exact_ranks, fraction
 from sitelens.sources.periods import first_of_month, latest_crawl_date, latest_date
 from sitelens.sources.tables import Sources
 
@@ -98,7 +98,7 @@ def lighthouse_monthly(sources: Sources, target: Target, exact: bool = False) ->
     # above the cohort join; months without a complete row are dropped after.
     wide = rows.groupBy(*keys, "month").agg(
         F.count_if("complete").alias("_complete"),
-        *[F.percentile_approx(F.when(F.col("complete"), F.col(label)), MEDIAN_HUNDREDTHS / 100.0)
+        *[F.percentile_approx(F.when(F.col("complete"), F.col(label)), fraction(MEDIAN_HUNDREDTHS))
           .alias(label) for label in labels])
     wide = wide.where(F.col("_complete") > 0).drop("_complete")
     return wide.unpivot([*keys, "month"], labels, "category", "score").select(
@@ -208,7 +208,7 @@ def page_weight_med_monthly(sources: Sources, target: Target, exact: bool = Fals
         return exact_ranks(long, [*keys, "month", "resources"], "kib", [("w", MEDIAN_HUNDREDTHS)],
                            label_col="_unused", value_col="weight").drop("_unused")
     wide = rows.groupBy(*keys, "month").agg(*[
-        F.percentile_approx(label, MEDIAN_HUNDREDTHS / 100.0).alias(label) for label in labels])
+        F.percentile_approx(label, fraction(MEDIAN_HUNDREDTHS)).alias(label) for label in labels])
     return wide.unpivot([*keys, "month"], labels, "resources", "weight").select(
         *keys, "month", "resources", F.col("weight").cast("double").alias("weight"))
 
