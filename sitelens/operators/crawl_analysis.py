@@ -353,3 +353,61 @@ def shared_response_bodies(response_bodies: DataFrame) -> DataFrame:
                  .select("body", F.length("body").cast("long").alias("length"),
                          F.col("pages").cast("long"), F.col("responses").cast("long")))
     return clean.unionByName(regrouped)
+
+
+# -- data quality ------------------------------------------------------------------------
+
+# Text columns that can be very long; they are grouped by fingerprint, not by value.
+LONG_TEXT_COLUMNS = {"lighthouse": ["report"], "response_bodies": ["body"]}
+
+
+def _fingerprints(c: str) -> list[Column]:
+    return [F.xxhash64(c), F.hash(c)]
+
+
+def distinct_rows(df: DataFrame, long_text: list[str], fingerprints=_fingerprints) -> DataFrame:
+    """One-row frame with ``rows`` and ``distinct_rows`` over all columns (nulls equal nulls).
+
+    Long text columns are grouped by a 96-bit fingerprint and length; the
+    ``min``/``max`` of each group's text proves it holds one value, and groups
+    where it does not (a fingerprint collision) are regrouped by the full rows.
+    """
+    short = [c for c in df.columns if c not in long_text]
+    prints = []
+    for c in long_text:
+        h1, h2 = fingerprints(c)
+        prints += [h1.alias(f"_h1_{c}"), h2.alias(f"_h2_{c}"), F.length(c).alias(f"_n_{c}")]
+    keyed = df.select(*short, *long_text, *prints)
+    keys = short + [f"_{p}_{c}" for c in long_text for p in ("h1", "h2", "n")]
+    groups = keyed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[agg for c in long_text for agg in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))])
+    one_text = F.lit(True)
+    for c in long_text:
+        one_text = one_text & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
+    clean = groups.where(one_text).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    if not long_text:
+        return clean
+    mixed = groups.where(~one_text).select(*[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
+    exact = (keyed.join(mixed, same_key, "left_semi")
+             .groupBy(*short, *long_text).agg(F.count(F.lit(1)).alias("_rows"))
+             .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
+    both = clean.unionByName(exact)
+    return both.agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
+
+
+def duplicate_row_summary(sources: Sources) -> DataFrame:
+    """Rows, distinct rows and exact repeats of each source table."""
+    from sitelens.sources.schemas import SCHEMAS
+
+    parts = []
+    for name in SCHEMAS:
+        counts = distinct_rows(sources.table(name), LONG_TEXT_COLUMNS.get(name, []))
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.col("rows").cast("long"),
+                                   F.col("distinct_rows").cast("long")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))

@@ -559,3 +559,10 @@ def tech_stack_communities(spark: SparkSession, base_dir: str, min_pages: int =
     src = _sources(spark, base_dir)
     crawl = periods.latest_date(src.technologies, "mobile")
     return graph.tech_stack_communities(src.technologies, crawl, min_pages)
+
+
+def duplicate_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of each of the seven source tables."""
+    from sitelens.operators import crawl_analysis as ca
+
+    return ca.duplicate_row_summary(_sources(spark, base_dir))

@@ -241,3 +241,17 @@ def test_missing_country_fails_clearly(spark):
 
     with pytest.raises(Exception, match="no field data"):
         latest_field_month_frame(src.field_visits, "id").collect()
+
+
+def test_distinct_rows_stay_exact_when_fingerprints_collide(spark):
+    from pyspark.sql import functions as F
+
+    from sitelens.operators.crawl_analysis import distinct_rows
+
+    rows = [("p1", "abc"), ("p1", "abc"), ("p1", "abd"), ("p2", None), ("p2", None), ("p2", "")]
+    df = spark.createDataFrame(rows, "page string, body string")
+    # Every text gets the same fingerprint, so only the exact regrouping can tell them apart.
+    same = distinct_rows(df, ["body"], fingerprints=lambda c: [F.lit(1), F.lit(2)]).first()
+    usual = distinct_rows(df, ["body"]).first()
+    assert (same.rows, same.distinct_rows) == (6, 4)
+    assert (usual.rows, usual.distinct_rows) == (6, 4)
