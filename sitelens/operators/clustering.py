@@ -44,7 +44,8 @@ def profile_points(sources: Sources, cohort: Cohort, month: str) -> DataFrame:
 
 def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> tuple[DataFrame, list]:
     """Cluster ``(origin, fast, avg, slow)``; returns points with ``idx`` and the final centres."""
-    pts = materialize(points.select("origin", *DIMS))
+    # Stored once (lineage cut), then kept in memory for the rounds.
+    pts = materialize(points.select("origin", *DIMS), "kmeans-points").persist()
     starts = (pts.groupBy(*DIMS).agg(F.min("origin").alias("first_origin"))
               .orderBy("first_origin").limit(k).collect())
     centres = [tuple(float(r[d]) for d in DIMS) for r in starts]

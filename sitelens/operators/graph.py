@@ -1,12 +1,12 @@
 """Communities of technologies deployed together.
 
-Nodes are apps; an edge joins two apps detected on the same page, weighted by
-the number of such pages (see :func:`sitelens.operators.field_analysis.pair_counts`).
-Communities come from weighted label propagation: every app repeatedly takes
-the label with the greatest total edge weight among its neighbours (ties to
-the smallest label) until no label changes.  Each round is a join and an
-aggregation over the edge list; the round's labels are checkpointed so the
-plan does not grow with the number of rounds.
+Nodes are apps; an edge joins two apps detected on the same pages more often
+than chance, weighted by the Jaccard index of their page sets (pairs come
+from :func:`sitelens.operators.field_analysis.pair_counts`).  Each app is
+linked to the app it is most strongly tied to, and the communities are the
+connected components of those links: groups in which every app's closest
+partner is also in the group.  Components are found by min-label
+propagation, which only ever lowers labels and so always converges.
 """
 
 from __future__ import annotations
@@ -41,19 +41,28 @@ def co_detection_edges(technologies: DataFrame, crawl_date: str, client: str = "
             .unionByName(scored.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """``(node, label)`` after weighted label propagation over ``edges``."""
-    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")))
-    edges = materialize(edges)
+def strongest_links(edges: DataFrame) -> DataFrame:
+    """Each node's heaviest edge (ties to the smaller neighbour), as undirected ``(src, dst)``."""
+    best = edges.groupBy("src").agg(
+        F.min_by("dst", F.struct(-F.col("weight"), F.col("dst"))).alias("dst"))
+    return best.unionByName(best.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """``(node, label)``: the smallest node name reachable through ``links``.
+
+    Labels only ever decrease, so the rounds converge within the graph's
+    diameter.  Each round's labels are written to the shared checkpoint
+    folder, so the plan stays one round deep.
+    """
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "components")
+    links = materialize(links, "component-links").persist()
     for _ in range(max_rounds):
-        votes = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                 .groupBy(F.col("src").alias("node"), "label").agg(F.sum("weight").alias("w")))
-        best = votes.groupBy("node").agg(
-            F.min_by("label", F.struct(-F.col("w"), F.col("label"))).alias("new_label"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", "label", F.coalesce("new_label", "label").alias("new_label")))
-        updated = materialize(updated)
-        changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
+        offers = (links.join(labels.withColumnRenamed("node", "src"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
+        updated = materialize(labels.join(offers, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("new_label")), "components")
+        changed = updated.where(F.col("label") != F.col("new_label")).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
         if not changed:
             break
@@ -61,13 +70,13 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20)
 
 
 def tech_stack_communities(technologies: DataFrame, crawl_date: str, min_pages: int = 2,
-                           max_rounds: int = 20) -> DataFrame:
+                           max_rounds: int = 50) -> DataFrame:
     """``(app, community, apps, pages)``: each app's community, its size and the app's page count."""
     rows = technologies.where((F.col("crawl_date") == crawl_date) & (F.col("client") == "mobile"))
     pages = rows.select("url", "app").distinct().groupBy("app").agg(F.count(F.lit(1)).alias("pages"))
     edges = co_detection_edges(technologies, crawl_date, "mobile", min_pages)
     nodes = pages.select(F.col("app").alias("node"))
-    labels = label_propagation(nodes, edges, max_rounds)
+    labels = connected_components(nodes, strongest_links(edges), max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("apps"))
     return (labels.join(sizes, "label").join(pages.withColumnRenamed("app", "node"), "node")
             .select(F.col("node").alias("app"), F.col("label").alias("community"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sitelens.functions import lab
 from sitelens.functions.urls import origin_of_home_page
 from sitelens.operators.quantiles import values_at_ranks
+from sitelens.session import materialize
 from sitelens.sources.schemas import BYTE_COLUMNS
 from sitelens.sources.tables import Sources
 
@@ -80,14 +81,15 @@ def fast_site_examples(sources: Sources, crawl_date: str = "2019_12_01", month:
 
 def fast_site_classifier(sources: Sources, crawl_date: str = "2019_12_01", month: str = "201912") -> DataFrame:
     """Probability that an origin's users mostly get a fast first paint, for the held-out origins."""
-    examples = fast_site_examples(sources, crawl_date, month)
+    # Stored once so the split, the feature fits and the training iterations reuse it.
+    examples = materialize(fast_site_examples(sources, crawl_date, month), "fast-site-examples").persist()
     train, test = split_by_key_order(examples, "origin")
     assembler = VectorAssembler(inputCols=[*_feature_names(), "cdn_vec", "apps_vec"], outputCol="features")
     model = Pipeline(stages=[
         *_cdn_stages(),
         CountVectorizer(inputCol="apps", outputCol="apps_vec", binary=True, minDF=2.0),
         assembler,
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]).fit(train)
     scored = model.transform(test)
     return scored.select("origin", vector_to_array("probability")[1].alias("probability"))
@@ -114,7 +116,7 @@ def performance_examples(sources: Sources) -> DataFrame:
 
 def performance_score_regression(sources: Sources, test_crawl: str = "2019_12_01") -> DataFrame:
     """Predicted 100 x performance for the test crawl, from a model trained on earlier crawls."""
-    examples = performance_examples(sources)
+    examples = materialize(performance_examples(sources), "performance-examples").persist()
     train = examples.where(F.col("crawl_date") < test_crawl)
     test = examples.where(F.col("crawl_date") == test_crawl)
     model = Pipeline(stages=[

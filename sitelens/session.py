@@ -60,11 +60,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used for small results that several later plans reuse (cohorts, model
-    inputs), so a lost executor never forces the whole upstream plan to rerun.
+    Used for results that several later plans reuse (cohorts, model inputs,
+    iteration state): the lineage is cut, a lost executor never forces the
+    upstream plan to rerun, and the planner sees the stored size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
