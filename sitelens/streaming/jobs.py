@@ -168,13 +168,19 @@ def run_efconn_counts(spark: SparkSession, folder: str, cohort: Cohort, country:
 
 
 def start_api_adoption(stream: DataFrame, cohort: Cohort, paths: StreamPaths) -> StreamingQuery:
-    """Web-API pattern counts per crawl and client over on-time cohort bodies."""
+    """Web-API pattern counts per crawl and client over on-time cohort bodies.
+
+    Every crawl and client with on-time rows gets counts, zeros included, so
+    cohort membership is a flag from a left join rather than a filter.
+    """
+    members = _cohort_side(cohort).withColumn("_member", F.lit(1))
     rows = (stream.where(on_time("fetched_at"))
             .withColumn(MATCH, strip_trailing_slashes("page"))
-            .join(_cohort_side(cohort), MATCH, "left_semi")
-            .select("crawl_date", "client", *pattern_flags("body")))
+            .join(members, MATCH, "left")
+            .select("crawl_date", "client", F.coalesce("_member", F.lit(0)).alias("_member"),
+                    *pattern_flags("body")))
     agg = rows.groupBy("crawl_date", "client").agg(
-        *[F.sum(label).alias(label) for label, _ in API_PATTERNS])
+        *[F.sum(F.col(label) * F.col("_member")).alias(label) for label, _ in API_PATTERNS])
     return _start_complete(agg, paths, "api_adoption")
 
 

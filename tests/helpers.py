@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from decimal import Decimal
@@ -26,8 +27,12 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _plain(value):
     if isinstance(value, Decimal):
         return float(value)
+    if isinstance(value, dict):
+        return tuple(_plain(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_plain(v) for v in value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
