@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.catalog import BASE_COHORT
@@ -147,12 +147,17 @@ class CohortSet:
     size: int
     approx_bytes: int
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+    base_cohort: Cohort | None = None
 
     @property
     def broadcastable(self) -> bool:
         return self.approx_bytes <= self.max_broadcast_bytes
 
     def base(self) -> Cohort:
+        """The base cohort; every technology cohort is a subset of it."""
+        if self.base_cohort is not None:
+            return self.base_cohort
+        # Bounded by the whole set's measured size.
         origins = self.members.where(F.col("cohort") == BASE_COHORT).select("origin")
         return Cohort(origins, self.size, self.approx_bytes, self.max_broadcast_bytes)
 
@@ -174,9 +179,10 @@ def measure_cohort(origins: DataFrame,
 
 
 def measure_cohort_set(members: DataFrame, names: list[str],
-                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> CohortSet:
+                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+                       base: Cohort | None = None) -> CohortSet:
     stored, n, b = _measure(members.select("cohort", "origin"), ["cohort", "origin"])
-    return CohortSet(stored, names, n, b, max_broadcast_bytes)
+    return CohortSet(stored, names, n, b, max_broadcast_bytes, base)
 
 
 def restrict(fact: DataFrame, key: Column, cohort: Cohort,
@@ -242,13 +248,6 @@ def plan_cohorts(sources: Sources, country: str, technologies_wanted: list[str],
     crawl = latest_crawl_date(sources.lighthouse)
     base = base_cohort(sources, country, month, max_broadcast_bytes)
     members = cohort_members(base.origins, sources.technologies, crawl, technologies_wanted)
-    cohorts = measure_cohort_set(members, [BASE_COHORT, *names.values()], max_broadcast_bytes)
+    cohorts = measure_cohort_set(members, [BASE_COHORT, *names.values()], max_broadcast_bytes, base)
     return CohortPlan(country, month, crawl, base, cohorts)
 
-
-def cohort_sizes_frame(spark: SparkSession, members: DataFrame, names: list[str]) -> DataFrame:
-    """``(cohort, origins)`` for every configured cohort, 0 when empty."""
-    wanted = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "cohort string, pos int")
-    counts = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("origins"))
-    return (wanted.join(counts, "cohort", "left")
-            .select("cohort", F.coalesce("origins", F.lit(0)).cast("long").alias("origins"), "pos"))

@@ -11,7 +11,7 @@ from sitelens.functions.urls import host_of, origin_of_home_page, strip_trailing
 from sitelens.operators.cohorts import MATCH, Cohort, restrict
 from sitelens.operators.field_analysis import item_sets, pair_counts
 from sitelens.operators.quantiles import exact_ranks
-from sitelens.operators.reports import _resource_bytes
+from sitelens.operators.reports import resource_bytes
 from sitelens.sources.periods import crawl_midnight_seconds, first_of_month, latest_date
 from sitelens.sources.schemas import CRAWL_TIME_COLUMN
 from sitelens.sources.tables import Sources
@@ -21,7 +21,7 @@ LATE_AFTER_DAYS = 30
 
 # -- lab reports ------------------------------------------------------------------
 
-def _audit_flags(parsed: Column) -> list[Column]:
+def audit_flags(parsed: Column) -> list[Column]:
     return [lab.passes(lab.audit_score(parsed, aid)).cast("long").alias(label) for aid, label in AUDITS]
 
 
@@ -32,7 +32,7 @@ def audit_pass_rate_monthly(sources: Sources, cohort: Cohort) -> DataFrame:
 
     def prepare(d: DataFrame) -> DataFrame:
         p = d.select(MATCH, "crawl_date", lab.parse_report("report", audits=lab.audit_paths()).alias("_p"))
-        p = p.select(MATCH, "crawl_date", *_audit_flags(F.col("_p")))
+        p = p.select(MATCH, "crawl_date", *audit_flags(F.col("_p")))
         return p.groupBy(MATCH, "crawl_date").agg(
             F.count(F.lit(1)).alias("pages"), *[F.sum(label).alias(label) for label in labels])
 
@@ -182,7 +182,7 @@ def audit_regressions(sources: Sources, cohort: Cohort, before: str, after: str)
 
     def prepare(d: DataFrame) -> DataFrame:
         p = d.select(MATCH, "crawl_date", lab.parse_report("report", audits=lab.audit_paths()).alias("_p"))
-        p = p.select(MATCH, "crawl_date", *_audit_flags(F.col("_p")))
+        p = p.select(MATCH, "crawl_date", *audit_flags(F.col("_p")))
         return p.groupBy(MATCH, "crawl_date").agg(*[F.max(label).alias(label) for label in labels])
 
     rows = restrict(lh, strip_trailing_slashes("url"), cohort, prepare)
@@ -219,7 +219,7 @@ def resource_share_monthly(sources: Sources, cohort: Cohort) -> DataFrame:
     rows = _home_pages(sources, cohort, F.lit(True), cols)
     aggs = []
     for label, group in RESOURCES:
-        res = _resource_bytes(group)
+        res = resource_bytes(group)
         both = res.isNotNull() & F.col("bytesTotal").isNotNull()
         aggs += [F.sum(F.when(both, res)).alias(f"r_{label}"),
                  F.sum(F.when(both, F.col("bytesTotal"))).alias(f"t_{label}")]

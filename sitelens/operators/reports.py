@@ -45,7 +45,7 @@ def _select(fact: DataFrame, key: Column, target: Target,
     return restrict(fact, key, target, prepare), []
 
 
-def _with_all_cohorts(result: DataFrame, target: Target, keys: list[str],
+def with_all_cohorts(result: DataFrame, target: Target, keys: list[str],
                       spark: SparkSession) -> DataFrame:
     """For reports without a grouping key: keep every configured cohort, even empty ones."""
     if not keys:
@@ -54,7 +54,7 @@ def _with_all_cohorts(result: DataFrame, target: Target, keys: list[str],
     return names.join(result, "cohort", "left")
 
 
-def _resource_bytes(columns: list[str]) -> Column:
+def resource_bytes(columns: list[str]) -> Column:
     total = None
     for c in columns:
         total = F.col(c) if total is None else total + F.col(c)
@@ -121,7 +121,7 @@ def lighthouse_audits(sources: Sources, target: Target, crawl_date: str | None =
     rows, keys = _select(lh, strip_trailing_slashes("url"), target, prepare)
     labels = [label for _, label in AUDITS]
     wide = rows.groupBy(*keys).agg(*[F.sum(label).alias(label) for label in labels])
-    wide = _with_all_cohorts(wide, target, keys, sources.spark)
+    wide = with_all_cohorts(wide, target, keys, sources.spark)
     long = wide.unpivot(keys, labels, "audit", "count")
     return long.select(*keys, "audit", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
@@ -130,14 +130,18 @@ def lighthouse_audits(sources: Sources, target: Target, crawl_date: str | None =
 # Field reports
 # ---------------------------------------------------------------------------
 
-def fcp_monthly(sources: Sources, target: Target) -> DataFrame:
-    """Monthly fast/avg/slow paint shares: sums over cohort rows / distinct origins."""
-    ms = sources.metrics_summary.select("yyyymm", "origin", "fast_fcp", "avg_fcp", "slow_fcp")
+def fcp_monthly(sources: Sources, target: Target, metric: str = "fcp") -> DataFrame:
+    """Monthly fast/avg/slow shares: sums over cohort rows / distinct origins.
+
+    ``metric`` picks the paint (``fcp``) or input-delay (``fid``) shares of the
+    metrics summary; the output columns are ``month, <metric>, pct``.
+    """
+    shares = [f"fast_{metric}", f"avg_{metric}", f"slow_{metric}"]
+    ms = sources.metrics_summary.select("yyyymm", "origin", *shares)
 
     def prepare(d: DataFrame) -> DataFrame:
         return d.groupBy("yyyymm", MATCH).agg(
-            F.sum("fast_fcp").alias("fast"), F.sum("avg_fcp").alias("avg"),
-            F.sum("slow_fcp").alias("slow"))
+            *[F.sum(col).alias(label) for col, label in zip(shares, ("fast", "avg", "slow"))])
 
     rows, keys = _select(ms, F.col("origin"), target, prepare)
     wide = rows.groupBy(*keys, "yyyymm").agg(
@@ -145,8 +149,8 @@ def fcp_monthly(sources: Sources, target: Target) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("fast", "avg", "slow")])
     wide = wide.select(*keys, F.col("yyyymm").alias("month"),
                        *[(F.col(c) / F.col("_n")).alias(c) for c in ("fast", "avg", "slow")])
-    return wide.unpivot([*keys, "month"], ["fast", "avg", "slow"], "fcp", "pct").select(
-        *keys, "month", "fcp", F.col("pct").cast("double").alias("pct"))
+    return wide.unpivot([*keys, "month"], ["fast", "avg", "slow"], metric, "pct").select(
+        *keys, "month", metric, F.col("pct").cast("double").alias("pct"))
 
 
 def _named_counts(sources: Sources, target: Target, country: str, struct_col: str) -> DataFrame:
@@ -201,7 +205,7 @@ def page_weight_med_monthly(sources: Sources, target: Target, exact: bool = Fals
     rows, keys = _home_page_weights(sources, target, F.lit(True), cols)
     labels = [label for label, _ in RESOURCES]
     rows = rows.select(*keys, F.concat("crawl_date", F.lit("_mobile")).alias("month"),
-                       *[(_resource_bytes(group) / F.lit(1024.0)).alias(label)
+                       *[(resource_bytes(group) / F.lit(1024.0)).alias(label)
                          for label, group in RESOURCES])
     if exact:
         long = rows.unpivot([*keys, "month"], labels, "resources", "kib")
@@ -217,6 +221,20 @@ def page_weight_med_monthly(sources: Sources, target: Target, exact: bool = Fals
 # Crawl detections and response bodies
 # ---------------------------------------------------------------------------
 
+def cdn_share_monthly(sources: Sources, target: Target) -> DataFrame:
+    """Share of cohort home pages served through each CDN, per first-of-month mobile crawl.
+
+    Pages without a detected CDN count under ``cdn = null``.  Retried pages count
+    as separate pages.
+    """
+    rows, keys = _home_page_weights(sources, target, F.lit(True), ["cdn"])
+    counts = rows.groupBy(*keys, "crawl_date", "cdn").agg(F.count(F.lit(1)).alias("pages"))
+    totals = counts.groupBy(*keys, "crawl_date").agg(F.sum("pages").alias("_all"))
+    return counts.join(totals, [*keys, "crawl_date"]).select(
+        *keys, F.col("crawl_date").alias("month"), "cdn", F.col("pages").cast("long"),
+        (F.col("pages") / F.col("_all")).alias("share"))
+
+
 def tech_used(sources: Sources, target: Target, crawl_date: str | None = None) -> DataFrame:
     """Detections per app on cohort pages in one mobile crawl (rows, not sites)."""
     crawl_date = crawl_date or latest_crawl_date(sources.lighthouse)
@@ -243,7 +261,7 @@ def api_adopted(sources: Sources, target: Target, crawl_date: str | None = None)
     rows, keys = _select(rb, strip_trailing_slashes("page"), target, lambda d: _api_flags(d, []))
     labels = [label for label, _ in API_PATTERNS]
     wide = rows.groupBy(*keys).agg(*[F.sum(label).alias(label) for label in labels])
-    wide = _with_all_cohorts(wide, target, keys, sources.spark)
+    wide = with_all_cohorts(wide, target, keys, sources.spark)
     long = wide.unpivot(keys, labels, "APIs", "websites")
     return long.select(*keys, "APIs", F.coalesce("websites", F.lit(0)).cast("long").alias("websites"))
 

@@ -566,3 +566,17 @@ def duplicate_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from sitelens.operators import crawl_analysis as ca
 
     return ca.duplicate_row_summary(_sources(spark, base_dir))
+
+
+# -- further reports ---------------------------------------------------------------------
+
+def fid_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Monthly fast, average and slow first-input-delay shares over the base cohort's origins."""
+    src = _sources(spark, base_dir)
+    return rp.fcp_monthly(src, _base(src, country), metric="fid")
+
+
+def cdn_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Share of the base cohort's mobile home pages served through each CDN, per first-of-month crawl."""
+    src = _sources(spark, base_dir)
+    return rp.cdn_share_monthly(src, _base(src, country))

@@ -81,17 +81,6 @@ def newest_first_of_month_dates(crawl_table: DataFrame, count: int = 2,
     return [r[0] for r in rows]
 
 
-def field_months(field_visits: DataFrame, country: str) -> DataFrame:
-    """Months present among a country's field rows, with their position in time.
-
-    ``idx`` numbers the present months from 0 in ascending order.
-    """
-    from pyspark.sql import Window
-
-    months = field_visits.where(F.col("country") == F.lit(country)).select("yyyymm").distinct()
-    return months.withColumn("idx", F.row_number().over(Window.orderBy("yyyymm")) - 1)
-
-
 def crawl_midnight_seconds(crawl_date: Column | str = "crawl_date") -> Column:
     """Seconds since the epoch of 00:00 UTC on a ``YYYY_MM_DD`` crawl date."""
     col = F.col(crawl_date) if isinstance(crawl_date, str) else crawl_date

@@ -76,6 +76,3 @@ def read_export(spark: SparkSession, out_dir: str, name: str, fmt: str = "csv")
         return spark.read.option("header", True).csv(path)
     return spark.read.json(path)
 
-
-def add_constant(df: DataFrame, **values) -> DataFrame:
-    return df.select(*[F.lit(v).alias(k) for k, v in values.items()], "*")

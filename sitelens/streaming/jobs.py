@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitelens.functions.catalog import API_PATTERNS, AUDITS
 from sitelens.functions.urls import strip_trailing_slashes
 from sitelens.operators.cohorts import MATCH, Cohort
-from sitelens.operators.crawl_analysis import LATE_AFTER_DAYS, _audit_flags
+from sitelens.operators.crawl_analysis import LATE_AFTER_DAYS, audit_flags
 from sitelens.functions import lab
 from sitelens.functions.patterns import pattern_flags
 from sitelens.plans.ingest import lighthouse_score_rows
@@ -134,7 +134,7 @@ def start_audit_counts(stream: DataFrame, cohort: Cohort, paths: StreamPaths) ->
     rows = (stream.where((F.col("client") == "mobile") & on_time("fetched_at"))
             .withColumn(MATCH, strip_trailing_slashes("url"))
             .join(_cohort_side(cohort), MATCH, "left_semi"))
-    flags = rows.select("crawl_date", *_audit_flags(
+    flags = rows.select("crawl_date", *audit_flags(
         lab.parse_report("report", audits=lab.audit_paths())))
     agg = flags.groupBy("crawl_date").agg(
         F.count(F.lit(1)).alias("pages"), *[F.sum(label).alias(label) for _, label in AUDITS])
