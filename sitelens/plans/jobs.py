@@ -9,13 +9,20 @@ the sample configuration (country ``id`` and six technologies).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitelens.functions.catalog import DEFAULT_COUNTRY, DEFAULT_TECHNOLOGIES
+from sitelens.operators import clustering, graph, learning
 from sitelens.operators import cohorts as co
+from sitelens.operators import crawl_analysis as ca
+from sitelens.operators import field_analysis as fa
 from sitelens.operators import reports as rp
+from sitelens.operators import scorecards as sc
+from sitelens.plans import cohort_pipeline, ingest
+from sitelens.session import scratch_path
 from sitelens.sources import periods
 from sitelens.sources.tables import Sources
+from sitelens.streaming import jobs as sj
+from sitelens.streaming.jobs import StreamPaths
 
 
 def _sources(spark: SparkSession, base_dir: str) -> Sources:
@@ -69,66 +76,78 @@ def local_origins_all_countries(spark: SparkSession, base_dir: str) -> DataFrame
 # -- the eight reports --------------------------------------------------------
 
 def lighthouse_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Monthly median lab category scores x100 over mobile first-of-month crawls of the base cohort's home pages."""
     src = _sources(spark, base_dir)
     return rp.lighthouse_monthly(src, _base(src, country))
 
 
 def lighthouse_monthly_exact(spark: SparkSession, base_dir: str,
                              country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The monthly median category scores at their exact rank, for reproducible comparisons."""
     src = _sources(spark, base_dir)
     return rp.lighthouse_monthly(src, _base(src, country), exact=True)
 
 
 def lighthouse_audits(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Base-cohort pages passing each of the 33 lab audits in the newest mobile crawl."""
     src = _sources(spark, base_dir)
     return rp.lighthouse_audits(src, _base(src, country))
 
 
 def fcp_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Monthly fast, average and slow first-contentful-paint shares over the base cohort's origins."""
     src = _sources(spark, base_dir)
     return rp.fcp_monthly(src, _base(src, country))
 
 
 def efconn_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Monthly field rows of the base cohort per effective connection type in the country."""
     src = _sources(spark, base_dir)
     return rp.efconn_monthly(src, _base(src, country), country)
 
 
 def form_factor_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Monthly field rows of the base cohort per device form factor in the country."""
     src = _sources(spark, base_dir)
     return rp.form_factor_monthly(src, _base(src, country), country)
 
 
 def page_weight_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                         year: int = 2019) -> DataFrame:
+    """Five percentiles of the base cohort's home-page weight in KiB per first-of-month mobile crawl of a year."""
     src = _sources(spark, base_dir)
     return rp.page_weight_monthly(src, _base(src, country), year)
 
 
 def page_weight_monthly_exact(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                               year: int = 2019) -> DataFrame:
+    """The five page-weight percentiles at their exact ranks, for reproducible comparisons."""
     src = _sources(spark, base_dir)
     return rp.page_weight_monthly(src, _base(src, country), year, exact=True)
 
 
 def page_weight_med_monthly(spark: SparkSession, base_dir: str,
                             country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Monthly median KiB of six resource types on the base cohort's home pages."""
     src = _sources(spark, base_dir)
     return rp.page_weight_med_monthly(src, _base(src, country))
 
 
 def tech_used(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
               crawl_date: str | None = None) -> DataFrame:
+    """Detections per technology on the base cohort's pages in one mobile crawl (newest by default)."""
     src = _sources(spark, base_dir)
     return rp.tech_used(src, _base(src, country), crawl_date)
 
 
 def api_adopted(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Base-cohort response bodies of the newest mobile crawl matching each of 11 web-API patterns."""
     src = _sources(spark, base_dir)
     return rp.api_adopted(src, _base(src, country))
 
 
 def api_adoption_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The 11 web-API pattern counts of the base cohort for every crawl and client with bodies."""
     src = _sources(spark, base_dir)
     return rp.api_adoption_monthly(src, _base(src, country))
 
@@ -138,17 +157,13 @@ def api_adoption_monthly(spark: SparkSession, base_dir: str, country: str = DEFA
 def build_cohorts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                   technologies: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """``(country, cohort, origin)`` of the base and technology cohorts; stores them with ``out_dir``."""
-    from sitelens.plans.cohort_pipeline import build_cohorts as build
-
-    return build(_sources(spark, base_dir), country, technologies, out_dir)
+    return cohort_pipeline.build_cohorts(_sources(spark, base_dir), country, technologies, out_dir)
 
 
 def cohort_reports(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                    technologies: list[str] | None = None, year: int = 2019) -> DataFrame:
     """The six monthly reports for every cohort, stacked as ``(report, cohort, month, label, value)``."""
-    from sitelens.plans.cohort_pipeline import cohort_reports as run
-
-    return run(_sources(spark, base_dir), country, technologies, year)
+    return cohort_pipeline.cohort_reports(_sources(spark, base_dir), country, technologies, year)
 
 
 def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
@@ -162,98 +177,83 @@ def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str
 # -- field data and the country-origin list -------------------------------------
 
 def origin_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """First and last month, months seen and rows of every origin in every country's field data."""
     return fa.origin_lifetime(_sources(spark, base_dir).field_visits)
 
 
 def top_origins_by_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """The ten origins with most field rows per country and month."""
     return fa.top_origins_by_rows(_sources(spark, base_dir).field_visits)
 
 
 def approx_distinct_origins_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Estimated distinct origins per country and month (HyperLogLog++)."""
     return fa.approx_distinct_origins_monthly(_sources(spark, base_dir).field_visits)
 
 
 def fcp_p75_from_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Estimated 75th-percentile paint time per country, month and origin from the field histograms."""
     return fa.fcp_p75_from_histogram(_sources(spark, base_dir).field_visits)
 
 
 def connection_fcp_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Fast and slow paint shares per country, month and connection type."""
     return fa.connection_fcp_profile(_sources(spark, base_dir).field_visits)
 
 
 def device_mix_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Distinct listed origins and mean device shares per month and country."""
     return fa.device_mix_monthly(_sources(spark, base_dir).country_summary)
 
 
 def rank_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Distinct listed origins per popularity bucket, country and month."""
     return fa.rank_distribution(_sources(spark, base_dir).country_summary)
 
 
 def origin_reach_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """How many origins are listed in 0, 1, 2, ... countries in the newest listed month."""
     return fa.origin_reach_histogram(_sources(spark, base_dir).country_summary)
 
 
 def country_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Origins shared by each pair of countries in the newest listed month."""
     return fa.country_overlap(_sources(spark, base_dir).country_summary)
 
 
 def local_origin_churn(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Per month, origins entering, leaving and staying in the country's set of local origins."""
     src = _sources(spark, base_dir)
     return fa.local_origin_churn(src.field_visits, src.country_summary, country)
 
 
 def stable_local_origins(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Origins local to the country in each of its three newest field months."""
     src = _sources(spark, base_dir)
     return fa.stable_local_origins(src.field_visits, src.country_summary, country)
 
 
 def local_origin_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import field_analysis as fa
-
+    """Validity ranges of every country's local origins across its field months."""
     src = _sources(spark, base_dir)
     return fa.local_origin_history(src.field_visits, src.country_summary)
 
 
 def efconn_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import scorecards as sc
-
+    """Monthly share of each named connection type among the base cohort's field rows."""
     src = _sources(spark, base_dir)
     return sc.efconn_share_monthly(rp.efconn_monthly(src, _base(src, country), country))
 
 
 def fcp_monthly_all_countries(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import scorecards as sc
-
+    """Monthly paint shares of every country's own base cohort in one pass."""
     src = _sources(spark, base_dir)
     local = co.local_origins_all_countries(src.field_visits, src.country_summary)
     return sc.fcp_monthly_all_countries(src, local)
 
 
 def cohort_sizes(spark: SparkSession, base_dir: str, technologies: list[str] | None = None) -> DataFrame:
-    from sitelens.operators import scorecards as sc
-
+    """Base and technology cohort sizes of every country with field data."""
     src = _sources(spark, base_dir)
     return sc.cohort_sizes(src, technologies or DEFAULT_TECHNOLOGIES,
                            periods.latest_crawl_date(src.lighthouse))
@@ -262,41 +262,35 @@ def cohort_sizes(spark: SparkSession, base_dir: str, technologies: list[str] | N
 # -- crawl data ---------------------------------------------------------------------
 
 def audit_pass_rate_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Share of base-cohort home pages passing each audit per first-of-month mobile crawl."""
     src = _sources(spark, base_dir)
     return ca.audit_pass_rate_monthly(src, _base(src, country))
 
 
 def lighthouse_score_buckets(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Base-cohort pages per ten-point score bucket, category and first-of-month mobile crawl."""
     src = _sources(spark, base_dir)
     return ca.lighthouse_score_buckets(src, _base(src, country))
 
 
 def audit_key_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Every audit id in the newest mobile crawl's reports with how often it is scored and passed."""
     return ca.audit_key_inventory(_sources(spark, base_dir).lighthouse)
 
 
 def report_parse_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Null, malformed, incomplete and non-numeric lab reports per crawl and client."""
     return ca.report_parse_quality(_sources(spark, base_dir).lighthouse)
 
 
 def url_match_gap(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Lab rows matching the base cohort under the home-page rule and the slash-stripping rule."""
     src = _sources(spark, base_dir)
     return ca.url_match_gap(src, _base(src, country))
 
 
 def crawl_coverage(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """How many base-cohort origins each crawl source covers in the newest crawl."""
     src = _sources(spark, base_dir)
     return ca.crawl_coverage(src, _base(src, country), periods.latest_crawl_date(src.lighthouse))
 
@@ -309,8 +303,7 @@ def _two_newest_lab_crawls(src: Sources) -> tuple[str, str]:
 
 
 def audit_regressions(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Base-cohort origins that passed an audit in the previous lab crawl and fail it in the newest."""
     src = _sources(spark, base_dir)
     before, after = _two_newest_lab_crawls(src)
     return ca.audit_regressions(src, _base(src, country), before, after)
@@ -318,73 +311,62 @@ def audit_regressions(spark: SparkSession, base_dir: str, country: str = DEFAULT
 
 def performance_change_by_origin(spark: SparkSession, base_dir: str,
                                  country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Change of each base-cohort origin's lab performance between the two newest crawls."""
     src = _sources(spark, base_dir)
     before, after = _two_newest_lab_crawls(src)
     return ca.performance_change_by_origin(src, _base(src, country), before, after)
 
 
 def heaviest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """The ten heaviest pages per crawl and client."""
     return ca.heaviest_pages(_sources(spark, base_dir).summary_pages)
 
 
 def resource_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Share of total bytes per resource type on base-cohort home pages per crawl."""
     src = _sources(spark, base_dir)
     return ca.resource_share_monthly(src, _base(src, country))
 
 
 def page_weight_yoy(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Year-over-year change of the base cohort's median home-page weight per calendar month."""
     src = _sources(spark, base_dir)
     return ca.page_weight_yoy(src, _base(src, country))
 
 
 def late_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Crawl rows arriving early, late or on time per table, crawl and client."""
     return ca.late_row_summary(_sources(spark, base_dir))
 
 
 def tech_adoption_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Share of crawled base-cohort origins using each technology per mobile crawl."""
     src = _sources(spark, base_dir)
     return ca.tech_adoption_monthly(src, _base(src, country))
 
 
 def tech_co_occurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Pages on which each pair of technologies is detected together in the newest mobile crawl."""
     return ca.tech_co_occurrence(_sources(spark, base_dir).technologies)
 
 
 def tech_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Distinct technologies and pages per technology category, crawl and client."""
     return ca.tech_category_counts(_sources(spark, base_dir).technologies)
 
 
 def approx_distinct_pages_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Estimated distinct pages per technology and crawl (HyperLogLog++)."""
     return ca.approx_distinct_pages_by_app(_sources(spark, base_dir).technologies)
 
 
 def third_party_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Per page of the newest mobile crawl, the share of responses served by another host."""
     return ca.third_party_share(_sources(spark, base_dir).response_bodies)
 
 
 def shared_response_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.operators import crawl_analysis as ca
-
+    """Response texts served identically on at least two pages."""
     return ca.shared_response_bodies(_sources(spark, base_dir).response_bodies)
 
 
@@ -398,8 +380,7 @@ def _newest_lab_first_of_month(src: Sources) -> str:
 
 
 def origin_scorecard(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import scorecards as sc
-
+    """One profile row per base-cohort origin: paint shares, lab performance, weight, technologies."""
     src = _sources(spark, base_dir)
     month = periods.latest_field_month(src.field_visits, country)
     return sc.origin_scorecard(src, co.base_cohort(src, country, month), month,
@@ -407,16 +388,14 @@ def origin_scorecard(spark: SparkSession, base_dir: str, country: str = DEFAULT_
 
 
 def field_lab_correlation(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.operators import scorecards as sc
-
+    """Monthly correlation of field fast-paint share and lab performance across base-cohort origins."""
     src = _sources(spark, base_dir)
     return sc.field_lab_correlation(src, _base(src, country))
 
 
 def technology_scorecard(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                          technologies: list[str] | None = None) -> DataFrame:
-    from sitelens.operators import scorecards as sc
-
+    """Size, median performance, median weight and fast-paint share of every configured cohort."""
     src = _sources(spark, base_dir)
     plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
     return sc.technology_scorecard(src, plan.cohorts, plan.field_month, _newest_lab_first_of_month(src))
@@ -426,99 +405,81 @@ def technology_scorecard(spark: SparkSession, base_dir: str, country: str = DEFA
 
 def ingest_field_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable field rows in the flat load shape (the quarantine is written by ``load_field_visits``)."""
-    from sitelens.plans import ingest
-
     return ingest.field_visit_rows(_sources(spark, base_dir).field_visits)[0]
 
 
 def ingest_country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.plans import ingest
-
+    """Country-origin listings kept as delivered, without rows that have a bad month or no origin."""
     return ingest.country_summary_rows(_sources(spark, base_dir).country_summary)[0]
 
 
 def merge_metrics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.plans import ingest
-
+    """One metrics row per month and origin, restated and repeated rows summed."""
     return ingest.merged_metrics(_sources(spark, base_dir).metrics_summary)
 
 
 def ingest_lighthouse_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.plans import ingest
-
+    """Typed category scores and passed audits of every parsable lab report."""
     return ingest.lighthouse_score_rows(_sources(spark, base_dir).lighthouse)[0]
 
 
 def ingest_summary_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.plans import ingest
-
+    """Page summaries with a flag telling whether the total weight equals its parts."""
     return ingest.summary_page_rows(_sources(spark, base_dir).summary_pages)
 
 
 def ingest_technologies(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.plans import ingest
-
+    """Technology detections exactly as delivered."""
     return ingest.technology_rows(_sources(spark, base_dir).technologies)
 
 
 def ingest_response_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.plans import ingest
-
+    """Response bodies with their length in characters."""
     return ingest.response_body_rows(_sources(spark, base_dir).response_bodies)
 
 
 # -- streaming ---------------------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str):
-    from sitelens.session import scratch_path
-    from sitelens.streaming.jobs import StreamPaths
-
+def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
     root = scratch_path(spark, name)
     return StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
 def stream_ingest_lighthouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the lab reports of ``base_dir`` into a fresh score table and return it."""
-    from sitelens.streaming import jobs as sj
-
     return sj.run_ingest_lighthouse(spark, base_dir, _stream_paths(spark, "stream-lighthouse"),
                                     "lighthouse.parquet")
 
 
 def stream_audit_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.streaming import jobs as sj
-
+    """Streamed per-crawl audit pass counts of the base cohort, leaving out late reports."""
     src = _sources(spark, base_dir)
     return sj.run_audit_counts(spark, base_dir, _base(src, country),
                                _stream_paths(spark, "stream-audits"), "lighthouse.parquet")
 
 
 def stream_efconn_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.streaming import jobs as sj
-
+    """Streamed monthly connection-type counts of the base cohort."""
     src = _sources(spark, base_dir)
     return sj.run_efconn_counts(spark, base_dir, _base(src, country), country,
                                 _stream_paths(spark, "stream-efconn"), "field_visits.parquet")
 
 
 def stream_api_adoption(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    from sitelens.streaming import jobs as sj
-
+    """Streamed web-API pattern counts per crawl and client, leaving out late responses."""
     src = _sources(spark, base_dir)
     return sj.run_api_adoption(spark, base_dir, _base(src, country),
                                _stream_paths(spark, "stream-api"), "response_bodies.parquet")
 
 
 def stream_technology_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.streaming import jobs as sj
-
+    """Streamed technology detections kept once per distinct row."""
     return sj.run_technology_dedup(spark, base_dir, _stream_paths(spark, "stream-tech"),
                                    "technologies.parquet")
 
 
 def stream_crawl_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    from sitelens.streaming import jobs as sj
-
+    """Streamed daily crawled pages and bytes per client by crawl time."""
     return sj.run_crawl_daily(spark, base_dir, _stream_paths(spark, "stream-daily"),
                               "summary_pages.parquet")
 
@@ -527,15 +488,11 @@ def stream_crawl_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fast_site_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out origins with the predicted probability that most real users get a fast paint."""
-    from sitelens.operators import learning
-
     return learning.fast_site_classifier(_sources(spark, base_dir))
 
 
 def performance_score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted lab performance of the test crawl's pages from their weight summaries."""
-    from sitelens.operators import learning
-
     return learning.performance_score_regression(_sources(spark, base_dir))
 
 
@@ -544,8 +501,6 @@ def performance_score_regression(spark: SparkSession, base_dir: str) -> DataFram
 def fcp_profile_clusters(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                          k: int = 4) -> DataFrame:
     """Base-cohort origins grouped into ``k`` paint-speed profiles of their newest month."""
-    from sitelens.operators import clustering
-
     src = _sources(spark, base_dir)
     month = periods.latest_field_month(src.field_visits, country)
     cohort = co.base_cohort(src, country, month)
@@ -554,8 +509,6 @@ def fcp_profile_clusters(spark: SparkSession, base_dir: str, country: str = DEFA
 
 def tech_stack_communities(spark: SparkSession, base_dir: str, min_pages: int = 2) -> DataFrame:
     """Communities of technologies that are detected together on pages of the newest crawl."""
-    from sitelens.operators import graph
-
     src = _sources(spark, base_dir)
     crawl = periods.latest_date(src.technologies, "mobile")
     return graph.tech_stack_communities(src.technologies, crawl, min_pages)
@@ -563,8 +516,6 @@ def tech_stack_communities(spark: SparkSession, base_dir: str, min_pages: int =
 
 def duplicate_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct rows and exact repeats of each of the seven source tables."""
-    from sitelens.operators import crawl_analysis as ca
-
     return ca.duplicate_row_summary(_sources(spark, base_dir))
 
 
