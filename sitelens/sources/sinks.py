@@ -36,15 +36,15 @@ def new_run_id() -> str:
 def export_frames(frames: dict[str, DataFrame], out_dir: str, run_id: str | None = None) -> str:
     """Write each named frame as CSV (with header) and JSON Lines, then publish.
 
-    Files land in ``<out_dir>/runs/<run_id>/{csv,json}/<name>/``; the pointer
+    Each export is a folder of part files written by the executors (every CSV
+    part carries the header).  Files land in ``<out_dir>/runs/<run_id>/{csv,json}/<name>/``; the pointer
     ``<out_dir>/_CURRENT`` names the run and is replaced last.  Returns the run id.
     """
     run_id = run_id or new_run_id()
     base = f"{out_dir.rstrip('/')}/runs/{run_id}"
     for name, frame in frames.items():
-        one = frame.coalesce(1)
-        one.write.mode("overwrite").option("header", True).csv(f"{base}/csv/{name}")
-        one.write.mode("overwrite").option("ignoreNullFields", False).json(f"{base}/json/{name}")
+        frame.write.mode("overwrite").option("header", True).csv(f"{base}/csv/{name}")
+        frame.write.mode("overwrite").option("ignoreNullFields", False).json(f"{base}/json/{name}")
     spark = next(iter(frames.values())).sparkSession if frames else None
     if spark is not None:
         publish(spark, out_dir, run_id)
