@@ -7,7 +7,10 @@ as a JSON object (cut off, an array, plain text) yields nothing at all, even
 where its first part parsed.
 
 Each report is parsed once with a schema that names only the needed paths;
-leaves are ``variant`` so the JSON type of every score stays visible.
+leaves are ``variant`` so the JSON type of every score stays visible.  A valid
+report whose shape the pruned schema cannot hold (for example ``audits`` as an
+array) is rare; only such rows are parsed a second time, whole, and read by
+path, so they are judged by their content and not by the schema.
 """
 
 from __future__ import annotations
@@ -20,8 +23,6 @@ from sitelens.functions.catalog import AUDITS, CATEGORIES
 
 CORRUPT = "_corrupt_report"
 
-_SCORE = StructType([StructField("score", VariantType(), True)])
-
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
@@ -31,22 +32,29 @@ def report_schema(categories: list[str] | None = None, audits: list[str] | None
     fields = []
     if categories:
         fields.append(StructField(
-            "categories", StructType([StructField(c, _SCORE, True) for c in categories]), True))
+            "categories", StructType([StructField(c, VariantType(), True) for c in categories]), True))
     if all_audits:
-        fields.append(StructField("audits", MapType(StringType(), _SCORE, True), True))
+        fields.append(StructField("audits", MapType(StringType(), VariantType(), True), True))
     elif audits:
         fields.append(StructField(
-            "audits", StructType([StructField(a, _SCORE, True) for a in audits]), True))
+            "audits", StructType([StructField(a, VariantType(), True) for a in audits]), True))
     fields.append(StructField(CORRUPT, StringType(), True))
     return StructType(fields)
 
 
 def parse_report(report: Column | str, categories: list[str] | None = None,
                  audits: list[str] | None = None, all_audits: bool = False) -> Column:
-    """Parse a report column once into a struct with the requested scores."""
+    """Parse a report column once into a struct with the requested parts.
+
+    The struct holds ``fast`` (the pruned parse) and ``whole`` (the full
+    document as a variant, computed only when the pruned parse failed).
+    """
     col = F.col(report) if isinstance(report, str) else report
     schema = report_schema(categories, audits, all_audits)
-    return F.from_json(col, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    fast = F.from_json(col, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    fast_ok = fast.isNotNull() & fast.getField(CORRUPT).isNull()
+    whole = F.when(~fast_ok & col.isNotNull(), F.try_parse_json(col))
+    return F.struct(fast.alias("fast"), fast_ok.alias("fast_ok"), whole.alias("whole"))
 
 
 def category_paths() -> list[str]:
@@ -57,19 +65,46 @@ def audit_paths() -> list[str]:
     return [aid for aid, _ in AUDITS]
 
 
+def _whole_is_object(parsed: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(parsed.getField("whole")).startswith("OBJECT"), F.lit(False))
+
+
 def parsed_ok(parsed: Column) -> Column:
-    """The report is non-null and parsed as a JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    """The report is non-null and parses as a JSON object; never null."""
+    return F.coalesce(parsed.getField("fast_ok"), F.lit(False)) | _whole_is_object(parsed)
+
+
+def _path(*keys: str) -> str:
+    return "$" + "".join(f"['{k}']" for k in keys)
+
+
+def _score_at(parsed: Column, section: str, key: str) -> Column:
+    entry = parsed.getField("fast").getField(section).getField(key)
+    fast = F.try_variant_get(entry, "$.score", "variant")
+    slow = F.try_variant_get(parsed.getField("whole"), _path(section, key, "score"), "variant")
+    return F.when(parsed.getField("fast_ok"), fast).when(_whole_is_object(parsed), slow)
 
 
 def category_score(parsed: Column, category: str) -> Column:
     """The raw JSON value at ``categories.<category>.score`` (a variant)."""
-    return parsed.getField("categories").getField(category).getField("score")
+    return _score_at(parsed, "categories", category)
 
 
 def audit_score(parsed: Column, audit_id: str) -> Column:
     """The raw JSON value at ``audits.<audit_id>.score`` (a variant)."""
-    return parsed.getField("audits").getField(audit_id).getField("score")
+    return _score_at(parsed, "audits", audit_id)
+
+
+def audit_entries(parsed: Column) -> Column:
+    """``audits`` as a map from audit id to its JSON value (a variant); null when absent."""
+    fast = parsed.getField("fast").getField("audits")
+    slow = F.try_variant_get(parsed.getField("whole"), "$.audits", "map<string,variant>")
+    return F.when(parsed.getField("fast_ok"), fast).when(_whole_is_object(parsed), slow)
+
+
+def entry_score(entry: Column) -> Column:
+    """The ``score`` inside one audit entry (a variant)."""
+    return F.try_variant_get(entry, "$.score", "variant")
 
 
 def is_json_number(value: Column) -> Column:

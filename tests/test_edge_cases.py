@@ -255,3 +255,22 @@ def test_distinct_rows_stay_exact_when_fingerprints_collide(spark):
     usual = distinct_rows(df, ["body"]).first()
     assert (same.rows, same.distinct_rows) == (6, 4)
     assert (usual.rows, usual.distinct_rows) == (6, 4)
+
+
+def test_unusual_but_valid_reports_are_parsed_by_content(spark):
+    from sitelens.operators.crawl_analysis import report_parse_quality
+
+    reports = [
+        '{"categories": 5}',                                   # valid object, no scores
+        '{"audits": [], "categories": {"seo": {"score": 1}}}',  # audits of an unexpected type
+        _report(dict(FULL), {"is-on-https": 5}),                # audit entry that is not an object
+        '[1, 2]',                                              # not an object
+        None,
+    ]
+    src = _lab_sources(spark, reports)
+    row = report_parse_quality(src.lighthouse).collect()[0]
+    assert (row.rows, row.null_reports, row.malformed, row.incomplete, row.non_numeric) == (5, 1, 1, 2, 0)
+    audits = {r.audit: r["count"] for r in rp.lighthouse_audits(src, _base(src)).collect()}
+    assert sum(audits.values()) == 0
+    scores = {r.category: r.score for r in rp.lighthouse_monthly(src, _base(src)).collect()}
+    assert scores["SEO"] == 57.0
