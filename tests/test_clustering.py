@@ -56,3 +56,22 @@ def test_fewer_distinct_points_than_k(spark):
                                "origin string, fast double, avg double, slow double")
     got = {r.origin: r.cluster for r in fcp_profile_clusters(df, 4).collect()}
     assert got == {"a": 1, "b": 1, "c": 0}
+
+
+def test_profile_job_matches_plain_lloyd_on_the_tables(spark, sf001):
+    from sitelens.operators import clustering
+    from sitelens.operators import cohorts as co
+    from sitelens.sources.periods import latest_field_month
+    from sitelens.sources.tables import Sources
+
+    src = Sources.from_dir(spark, sf001)
+    month = latest_field_month(src.field_visits, "id")
+    cohort = co.base_cohort(src, "id", month)
+    points_df = clustering.profile_points(src, cohort, month)
+    points = {r.origin: (r.fast, r.avg, r.slow) for r in points_df.collect()}
+    got = {r.origin: (r.cluster, r.centre_fast) for r in clustering.fcp_profile_clusters(points_df).collect()}
+    want = _lloyd(points, 4)
+    assert got.keys() == want.keys()
+    for o in want:
+        assert got[o][0] == want[o][0]
+        assert abs(got[o][1] - want[o][1]) < 1e-9
