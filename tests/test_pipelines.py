@@ -147,3 +147,15 @@ def test_incremental_history_equals_batch_history(spark, workdir):
     assert ("id", "a", "201901", "201903") in {tuple(r) for r in batch.collect()}
     with pytest.raises(history.MonthOrderError):
         history.merge_month(src, workdir, "id", "201812")
+
+
+def test_a_failed_export_run_leaves_the_published_run_in_place(spark, workdir):
+    good = spark.createDataFrame([("201901", "fast", 0.5)], "month string, fcp string, pct double")
+    first = sinks.export_frames({"fcp_monthly": good}, workdir)
+    # A frame that fails while it is written, made up for the test.
+    broken = good.select("month", "fcp", F.raise_error(F.lit("stop part way")).cast("double").alias("pct"))
+    with pytest.raises(Exception):
+        sinks.export_frames({"fcp_monthly": good, "fcp_monthly_react": broken}, workdir)
+    assert sinks.current_run(spark, workdir) == first
+    back = sinks.read_export(spark, workdir, "fcp_monthly", "json")
+    assert [tuple(r) for r in back.select("month", "fcp", "pct").collect()] == [("201901", "fast", 0.5)]
