@@ -43,5 +43,7 @@ def strip_trailing_slashes(url: Column | str) -> Column:
 def host_of(url: Column | str) -> Column:
     """Lower-cased text after ``://`` up to the first ``/``, ``?``, ``#`` or the end."""
     u = _col(url)
-    after = F.substring_index(u, "://", -1)
-    return F.lower(F.regexp_extract(after, r"^([^/?#]*)", 1))
+    # The first '://' starts the host, even when a later part of the URL holds another one.
+    with_scheme = F.regexp_extract(u, r"^.*?://([^/?#]*)", 1)
+    without = F.regexp_extract(u, r"^([^/?#]*)", 1)
+    return F.lower(F.when(u.contains("://"), with_scheme).otherwise(without))

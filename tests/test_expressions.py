@@ -35,7 +35,7 @@ def test_patterns_match_like_python_search(spark):
 def _urls(n=400, seed=2):
     rnd = random.Random(seed)
     hosts = ["a.example", "B.Example", "www.c.test", "d.example:8080"]
-    tails = ["", "/", "//", "///", "/x", "/x/", "?q=1", "#f", "/index.html"]
+    tails = ["", "/", "//", "///", "/x", "/x/", "?q=1", "#f", "/index.html", "/r?u=https://other.example/"]
     schemes = ["https://", "http://", ""]
     return [None] + [rnd.choice(schemes) + rnd.choice(hosts) + rnd.choice(tails) for _ in range(n)]
 
