@@ -23,6 +23,8 @@ from sitelens.functions.catalog import AUDITS, CATEGORIES
 
 CORRUPT = "_corrupt_report"
 
+_SCORE = StructType([StructField("score", VariantType(), True)])
+
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
@@ -32,12 +34,12 @@ def report_schema(categories: list[str] | None = None, audits: list[str] | None
     fields = []
     if categories:
         fields.append(StructField(
-            "categories", StructType([StructField(c, VariantType(), True) for c in categories]), True))
+            "categories", StructType([StructField(c, _SCORE, True) for c in categories]), True))
     if all_audits:
-        fields.append(StructField("audits", MapType(StringType(), VariantType(), True), True))
+        fields.append(StructField("audits", MapType(StringType(), _SCORE, True), True))
     elif audits:
         fields.append(StructField(
-            "audits", StructType([StructField(a, VariantType(), True) for a in audits]), True))
+            "audits", StructType([StructField(a, _SCORE, True) for a in audits]), True))
     fields.append(StructField(CORRUPT, StringType(), True))
     return StructType(fields)
 
@@ -79,8 +81,7 @@ def _path(*keys: str) -> str:
 
 
 def _score_at(parsed: Column, section: str, key: str) -> Column:
-    entry = parsed.getField("fast").getField(section).getField(key)
-    fast = F.try_variant_get(entry, "$.score", "variant")
+    fast = parsed.getField("fast").getField(section).getField(key).getField("score")
     slow = F.try_variant_get(parsed.getField("whole"), _path(section, key, "score"), "variant")
     return F.when(parsed.getField("fast_ok"), fast).when(_whole_is_object(parsed), slow)
 
@@ -95,18 +96,14 @@ def audit_score(parsed: Column, audit_id: str) -> Column:
     return _score_at(parsed, "audits", audit_id)
 
 
-def audit_entries(parsed: Column) -> Column:
-    """``audits`` as a map from audit id to its JSON value (a variant); null when absent."""
-    fast = parsed.getField("fast").getField("audits")
-    slow = F.try_variant_get(parsed.getField("whole"), "$.audits", "map<string,variant>")
+def audit_scores(parsed: Column) -> Column:
+    """``audits`` as a map from audit id to the raw value of its ``score`` (a variant); null when absent."""
+    fast = F.transform_values(parsed.getField("fast").getField("audits"), lambda _k, v: v.getField("score"))
+    entries = F.try_variant_get(parsed.getField("whole"), "$.audits", "map<string,variant>")
+    slow = F.transform_values(entries, lambda _k, v: F.try_variant_get(v, "$.score", "variant"))
     return F.when(parsed.getField("fast_ok"), fast).when(_whole_is_object(parsed), slow)
 
 
-def entry_score(entry: Column) -> Column:
-    """The ``score`` inside one audit entry (a variant)."""
-    return F.try_variant_get(entry, "$.score", "variant")
-
-
 def is_json_number(value: Column) -> Column:
     """True when a variant holds a JSON number; never null."""
     return F.coalesce(F.schema_of_variant(value).rlike(_NUMERIC_TYPES), F.lit(False))

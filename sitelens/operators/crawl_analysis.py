@@ -82,8 +82,8 @@ def audit_key_inventory(lighthouse: DataFrame, crawl_date: str | None = None) ->
     lh = lighthouse.where((F.col("client") == "mobile") & (F.col("crawl_date") == crawl_date))
     parsed = lh.select(lab.parse_report("report", all_audits=True).alias("_p"))
     entries = parsed.where(lab.parsed_ok(F.col("_p"))).select(
-        F.explode(F.map_entries(lab.audit_entries(F.col("_p")))).alias("e"))
-    score = lab.entry_score(F.col("e.value"))
+        F.explode(F.map_entries(lab.audit_scores(F.col("_p")))).alias("e"))
+    score = F.col("e.value")
     return entries.groupBy(F.col("e.key").alias("audit_id")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_if(lab.is_json_number(score)).alias("scored"),

@@ -96,7 +96,7 @@ def lighthouse_score_rows(lighthouse: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~lab.parsed_ok(F.col("_p")), F.lit("report is not a JSON object")))
     good, bad = _split(rows, reason)
     p = F.col("_p")
-    passed = F.map_keys(F.map_filter(lab.audit_entries(p), lambda k, v: lab.passes(lab.entry_score(v))))
+    passed = F.map_keys(F.map_filter(lab.audit_scores(p), lambda _k, v: lab.passes(v)))
     good = good.select(
         "crawl_date", "client", "url", "fetched_at",
         *[lab.number_or_null(lab.category_score(p, cid)).alias(cid.replace("-", "_"))
