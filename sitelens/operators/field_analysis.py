@@ -177,9 +177,10 @@ def local_sets(field_visits: DataFrame, country_summary: DataFrame,
     Present months are numbered from 0 in ascending order.
     """
     fv = field_visits.where(F.col("country") == F.lit(country))
-    months = fv.select("yyyymm").distinct()
     # One row per present month of one country: bounded by the calendar.
-    months = months.withColumn("idx", F.row_number().over(Window.orderBy("yyyymm")) - 1)
+    months = (fv.select("country", "yyyymm").distinct()
+              .withColumn("idx", F.row_number().over(Window.partitionBy("country").orderBy("yyyymm")) - 1)
+              .drop("country"))
     cs = country_summary.join(F.broadcast(months.select("yyyymm")), "yyyymm", "left_semi")
     local = local_by_month(fv, cs).select("yyyymm", "origin")
     return local.join(F.broadcast(months), "yyyymm"), months
