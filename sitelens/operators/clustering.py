@@ -50,7 +50,8 @@ def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> tuple[DataFr
               .orderBy("first_origin").limit(k).collect())
     centres = [tuple(float(r[d]) for d in DIMS) for r in starts]
     if not centres:
-        return pts.withColumn("idx", F.lit(None).cast("int")), []
+        pts.unpersist()
+        return points.select("origin", *DIMS).withColumn("idx", F.lit(None).cast("int")), []
     previous = None
     for _ in range(max_rounds):
         current = nearest(centres)
@@ -66,7 +67,10 @@ def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> tuple[DataFr
         if previous is not None and n_changed == 0:
             break
         previous, centres = centres, moved
-    return pts.withColumn("idx", nearest(centres)), centres
+    # Store the final assignment so the in-memory points can be released.
+    assigned = materialize(pts.withColumn("idx", nearest(centres)), "kmeans-assigned")
+    pts.unpersist()
+    return assigned, centres
 
 
 def fcp_profile_clusters(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:

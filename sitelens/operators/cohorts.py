@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.catalog import BASE_COHORT
 from sitelens.functions.naming import checked_cohort_names, cohort_name_col
 from sitelens.functions.urls import strip_trailing_slashes
-from sitelens.session import materialize_measured
+from sitelens.session import materialize
 from sitelens.sources.periods import latest_crawl_date, latest_field_month
 from sitelens.sources.tables import Sources
 
@@ -163,11 +163,12 @@ class CohortSet:
 
 
 def _measure(df: DataFrame, text_cols: list[str]) -> tuple[DataFrame, int, int]:
-    """Store ``df``; its rows and text bytes are counted by the same job."""
+    """Store ``df``, then count the stored rows and text bytes."""
+    stored = materialize(df, "cohort")
     size_expr = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in text_cols), F.lit(0))
-    stored, seen = materialize_measured(
-        df, {"n": F.count(F.lit(1)), "b": F.coalesce(F.sum(size_expr), F.lit(0))}, "cohort")
-    n, b = int(seen.get("n") or 0), int(seen.get("b") or 0)
+    row = stored.agg(F.count(F.lit(1)).alias("n"),
+                     F.coalesce(F.sum(size_expr), F.lit(0)).alias("b")).first()
+    n, b = int(row["n"]), int(row["b"])
     return stored, n, b + n * _ROW_OVERHEAD_BYTES
 
 

@@ -66,6 +66,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 5
         labels = updated.select("node", F.col("new_label").alias("label"))
         if not changed:
             break
+    links.unpersist()
     return labels
 
 

@@ -91,8 +91,11 @@ def fast_site_classifier(sources: Sources, crawl_date: str = "2019_12_01", month
         assembler,
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]).fit(train)
-    scored = model.transform(test)
-    return scored.select("origin", vector_to_array("probability")[1].alias("probability"))
+    scored = model.transform(test).select("origin", vector_to_array("probability")[1].alias("probability"))
+    # Store the predictions so the cached examples can be released.
+    predictions = materialize(scored, "fast-site-predictions")
+    examples.unpersist()
+    return predictions
 
 
 # -- performance regression -----------------------------------------------------------
@@ -124,5 +127,8 @@ def performance_score_regression(sources: Sources, test_crawl: str = "2019_12_01
         VectorAssembler(inputCols=[*_feature_names(), "cdn_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
     ]).fit(train)
-    return model.transform(test).select("crawl_date", "url", "fetched_at",
-                                        F.col("prediction").alias("predicted"))
+    scored = model.transform(test).select("crawl_date", "url", "fetched_at",
+                                          F.col("prediction").alias("predicted"))
+    predictions = materialize(scored, "performance-predictions")
+    examples.unpersist()
+    return predictions

@@ -59,21 +59,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize_measured(df: DataFrame, metrics: dict, name: str = "stage") -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also returning aggregate ``metrics`` of the stored rows.
-
-    The metrics are observed by the job that writes the data, so measuring
-    needs no second pass.
-    """
-    from pyspark.sql import Observation
-
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    observation = Observation(f"{name}-{uuid.uuid4().hex}")
-    df.observe(observation, *[col.alias(key) for key, col in metrics.items()]).write.parquet(path)
-    return spark.read.parquet(path), observation.get
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
