@@ -507,11 +507,11 @@ def fcp_profile_clusters(spark: SparkSession, base_dir: str, country: str = DEFA
     return clustering.fcp_profile_clusters(clustering.profile_points(src, cohort, month), k)
 
 
-def tech_stack_communities(spark: SparkSession, base_dir: str, min_pages: int = 2) -> DataFrame:
+def tech_stack_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Communities of technologies that are detected together on pages of the newest crawl."""
     src = _sources(spark, base_dir)
     crawl = periods.latest_date(src.technologies, "mobile")
-    return graph.tech_stack_communities(src.technologies, crawl, min_pages)
+    return graph.tech_stack_communities(src.technologies, crawl)
 
 
 def duplicate_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from sitelens.operators.graph import tech_stack_communities
 from sitelens.sources.tables import Sources
 
 
-def _communities(rows, min_pages=2, min_lift=1.1):
+def _communities(rows, min_lift=1.1):
     pages_of = {}
     for url, app in rows:
         pages_of.setdefault(app, set()).add(url)
@@ -18,7 +18,7 @@ def _communities(rows, min_pages=2, min_lift=1.1):
     weights = {}
     for a, b in combinations(sorted(pages_of), 2):
         both = len(pages_of[a] & pages_of[b])
-        if both >= min_pages and both * total >= min_lift * len(pages_of[a]) * len(pages_of[b]):
+        if both and both * total >= min_lift * len(pages_of[a]) * len(pages_of[b]):
             w = both / (len(pages_of[a]) + len(pages_of[b]) - both)
             weights[(a, b)] = weights[(b, a)] = w
     best = {}
