@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -59,14 +60,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", release: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used for results that several later plans reuse (cohorts, model inputs,
     iteration state): the lineage is cut, a lost executor never forces the
     upstream plan to rerun, and the planner sees the stored size.
+
+    ``release`` frees the disk of finished shuffles at once.  Spark removes their
+    files only when the driver collects its garbage, which it does rarely; set
+    it after steps that shuffle about as much as they read.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    if release:
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(path)
