@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 
@@ -18,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "sitelens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -67,14 +68,19 @@ def materialize(df: DataFrame, name: str = "stage", release: bool = False) -> Da
     iteration state): the lineage is cut, a lost executor never forces the
     upstream plan to rerun, and the planner sees the stored size.
 
-    ``release`` frees the disk of finished shuffles at once.  Spark removes their
-    files only when the driver collects its garbage, which it does rarely; set
-    it after steps that shuffle about as much as they read.
+    ``release`` removes this query's shuffle files as soon as it is stored, rather
+    than when the driver happens to collect its garbage.  Set it for steps that
+    shuffle about as much as they read.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
-    if release:
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
+    if not release:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
