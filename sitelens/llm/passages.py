@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.hashing import BYTE_VALUES, anchors, window_hashes
-from sitelens.llm.phrases import text_copies
+from sitelens.llm.phrases import searched_phrases, text_copies
 from sitelens.llm.suffix_sort import repeats_previous, sort_suffixes
 from sitelens.session import materialize
 
@@ -114,21 +114,28 @@ def repeated_windows(segments: list[bytes], owners: np.ndarray, window: int) ->
 
 
 def _judged(distinct: DataFrame, window: int) -> DataFrame:
-    """Distinct segments with the places (``froms``) of windows that a smaller owner has too."""
+    """Distinct segments, by phrase and hash, with the ``runs`` of window starts that a smaller owner has too."""
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
-    def judge(rows: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-        phrases, segments, owners = zip(*rows)
+    def judge(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
+        phrases, segments, keys, owners = zip(*rows)
         flags = repeated_windows(list(segments), np.array(owners, dtype=np.int64), window)
-        cuts = np.cumsum([len(x) for x in segments])[:-1]
-        froms = [np.flatnonzero(x) for x in np.split(flags, cuts)]
+        # A segment's last byte starts no window, so no run crosses into the next segment.
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
+        firsts, lasts = edges[::2], edges[1::2] - 1
+        begins = np.cumsum([0, *map(len, segments)])
+        of = np.searchsorted(begins, firsts, side="right") - 1
+        runs = pa.StructArray.from_arrays([pa.array((x - begins[of]).astype(np.int32)) for x in (firsts, lasts)],
+                                          fields=list(kind.value_type))
+        offsets = np.searchsorted(of, np.arange(len(segments) + 1)).astype(np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(phrases, pa.int64()), pa.array(segments, pa.binary()), pa.array(owners, pa.int64()),
-             pa.array(froms, pa.list_(pa.int32()))], names=["phrase", "segment", "owner", "froms"])
+            [pa.array(phrases, pa.int64()), pa.array(keys, pa.int64()), pa.array(owners, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(offsets), runs, type=kind)], names=["phrase", "key", "owner", "runs"])
 
     def run(batches):
         rows, held = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(n).to_pylist() for n in ("phrase", "segment", "owner"))):
+            for row in zip(*(batch.column(n).to_pylist() for n in ("phrase", "segment", "key", "owner"))):
                 if held > SHARD_BYTES and row[0] != rows[-1][0]:
                     yield judge(rows)
                     rows, held = [], 0
@@ -137,8 +144,9 @@ def _judged(distinct: DataFrame, window: int) -> DataFrame:
         if rows:
             yield judge(rows)
 
-    return distinct.select("phrase", "segment", "owner").repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
-        run, "phrase long, segment binary, owner long, froms array<int>")
+    return distinct.select("phrase", "segment", F.xxhash64("segment").alias("key"), "owner").repartition(
+        "phrase").sortWithinPartitions("phrase").mapInArrow(
+        run, "phrase long, key long, owner long, runs array<struct<first int, last int>>")
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -154,37 +162,35 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     sampled = _sampled_phrases(docs, window)
     recurring = sampled.groupBy("phrase").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
     by_text = materialize(sampled.join(recurring.select("phrase"), "phrase").groupBy("content").agg(
-        F.collect_set("phrase").alias("phrases")), "phrases")
+        F.collect_set("phrase").alias("phrases")), "phrases", release=True)
     copies = materialize(text_copies(docs), "copies")
-    # Copies lose every window, so only the first document of each text is searched.
-    searched = docs.join(copies.where("not is_copy").select("doc_id"), "doc_id", "left_semi").withColumn(
-        "content", F.xxhash64("text")).join(by_text, "content").select("doc_id", "text", "phrases")
-    segments = materialize(_segments(searched, window), "segments")
+    searched = docs.join(searched_phrases(copies, by_text), "doc_id")
+    segments = materialize(_segments(searched, window), "segments", release=True)
     distinct = segments.groupBy("phrase", "segment").agg(F.min("doc_id").alias("owner"))
-    judged = _judged(distinct, window)
-    every = F.sequence(F.lit(0), F.length("segment") - window)
-    repeated = segments.join(judged, ["phrase", "segment"]).select(
-        "doc_id", (F.when(F.col("doc_id") == F.col("owner"), F.col("froms")).otherwise(every)).alias("froms"), "start"
-    ).where(F.size("froms") > 0).select(
-        "doc_id", F.struct("start", F.col("froms")).alias("found")).groupBy("doc_id").agg(
-        F.collect_list("found").alias("found"))
-    facts = copies.join(repeated, "doc_id", "left")
+    judged = materialize(_judged(distinct, window), "judged", release=True)
+    # From here on segments go by their hash, next to the phrase's own.
+    here = F.col("start") + F.col("run.first")
+    repeated = materialize(segments.select(
+        "phrase", F.xxhash64("segment").alias("key"), "doc_id", "start", F.length("segment").alias("size")
+    ).join(judged, ["phrase", "key"]).select("doc_id", "start", F.explode(
+        F.when(F.col("doc_id") == F.col("owner"), F.col("runs")).otherwise(F.array(F.struct(
+            F.lit(0).alias("first"), (F.col("size") - window).alias("last"))))).alias("run")).select(
+        "doc_id", F.struct(here.alias("first"), (F.col("start") + F.col("run.last")).alias("last")).alias("run")
+    ).groupBy("doc_id").agg(F.collect_set("run").alias("runs")), "repeated", release=True)
+    facts = copies.drop("content").join(repeated, "doc_id", "left")
 
     def run(batches):
         for part, raw in _raw_slices(batches):
             out = []
-            for text, doc, copy, found in zip(raw, *(part.column(n) for n in ("doc_id", "is_copy", "found"))):
+            for text, doc, copy, found in zip(raw, *(part.column(n) for n in ("doc_id", "is_copy", "runs"))):
                 gone = np.zeros(len(text) + 1, dtype=np.int64)
                 if copy.as_py() and len(text) >= window:
                     gone[0] = 1
                 elif found.is_valid and not copy.as_py():
-                    places = found.values
-                    froms = places.field("froms")
-                    sizes = np.diff(np.asarray(froms.offsets))
-                    at = np.repeat(np.asarray(places.field("start")), sizes) + np.asarray(froms.flatten())
-                    at = np.unique(at[at + window <= len(text)])
-                    gone[at] += 1
-                    gone[at + window] -= 1
+                    first, last = (np.asarray(found.values.field(n)) for n in ("first", "last"))
+                    fits = last + window <= len(text)
+                    np.add.at(gone, first[fits], 1)
+                    np.add.at(gone, last[fits] + window, -1)
                 gone = np.cumsum(gone[:-1]) > 0
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes() if spans else text

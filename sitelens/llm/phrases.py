@@ -105,10 +105,20 @@ def _located_windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def text_copies(docs: DataFrame) -> DataFrame:
-    """``(doc_id, is_copy)``; a copy has the text of a document with a smaller ``doc_id``."""
-    keyed = docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("key")).where("doc_id is not null")
+    """``(doc_id, content, is_copy)``; a copy has the text of a document with a smaller ``doc_id``."""
+    keyed = docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("key"), F.xxhash64("text").alias("content"))
+    keyed = keyed.where("doc_id is not null")
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
-    return keyed.join(firsts, "key").groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("first")).alias("is_copy"))
+    return keyed.join(firsts, "key").groupBy("doc_id").agg(
+        F.min("content").alias("content"), F.bool_and(F.col("doc_id") != F.col("first")).alias("is_copy"))
+
+
+def searched_phrases(copies: DataFrame, by_text: DataFrame) -> DataFrame:
+    """``(doc_id, phrases)`` of the first document of each text that has recurring phrases.
+
+    Copies lose every window, so they need no search.
+    """
+    return copies.where("not is_copy").join(by_text, "content").select("doc_id", "phrases")
 
 
 def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -123,17 +133,15 @@ def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     sampled = _sampled_phrases(docs, window)
     recurring = sampled.groupBy("phrase").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
     by_text = materialize(sampled.join(recurring.select("phrase"), "phrase").groupBy("content").agg(
-        F.collect_set("phrase").alias("phrases")), "phrases")
+        F.collect_set("phrase").alias("phrases")), "phrases", release=True)
     copies = materialize(text_copies(docs), "copies")
-    # Copies lose every window, so only the first document of each text is searched.
-    searched = docs.join(copies.where("not is_copy").select("doc_id"), "doc_id", "left_semi").withColumn(
-        "content", F.xxhash64("text")).join(by_text, "content").select("doc_id", "text", "phrases")
-    windows = materialize(_located_windows(searched, window), "windows")
+    searched = docs.join(searched_phrases(copies, by_text), "doc_id")
+    windows = materialize(_located_windows(searched, window), "windows", release=True)
     owners = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where(
         "owner != last").drop("last")
     repeated = windows.join(owners, ["h1", "h2"]).where("doc_id != owner").groupBy("doc_id").agg(
         F.collect_set("start").alias("starts"))
-    facts = copies.join(repeated, "doc_id", "left")
+    facts = copies.drop("content").join(repeated, "doc_id", "left")
 
     def run(batches):
         for part in _slices(batches, 256):
