@@ -35,7 +35,7 @@ class WordEncoder:
     older half is forgotten.  Other tokenizers encode whole texts.
     """
 
-    def __init__(self, definition: str, remember: int = 600_000):
+    def __init__(self, definition: str, remember: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.remember = remember
         self.known: dict[str, bytes] = {"": b""}
