@@ -45,7 +45,8 @@ def line_bands(lines: list[str]) -> np.ndarray:
 
 def similarity(a: str, b: str) -> float:
     """Jaccard similarity of the sets of character shingles."""
-    one, other = ({text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)} for text in (a, b))
+    one, other = ({text.strip()[i:i + SHINGLE] for i in range(len(text.strip()) - SHINGLE + 1)}
+                  for text in (a, b))
     both = len(one & other)
     return both / (len(one) + len(other) - both) if both else 0.0
 
@@ -76,11 +77,14 @@ def _lines(docs: DataFrame, with_bands: bool) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(at, text)`` of the lines in ``wanted`` (``at``: struct of doc_id and line)."""
-    numbers = wanted.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_set("at.line").alias("numbers"))
-    picked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(numbers, "doc_id")
-    lines = picked.select("doc_id", F.explode("numbers").alias("line"), F.split("text", "\n").alias("lines"))
-    return lines.select(F.struct("doc_id", "line").alias("at"), F.trim(F.get("lines", "line")).alias("text"))
+    """``(id, text)`` of the lines in ``wanted``, which has ``id`` and ``at`` (doc_id and line)."""
+    places = wanted.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("id", "at.line")).alias("places"))
+    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(places, "doc_id").select(
+        "places", F.split("text", "\n").alias("lines"))
+    return lines.select(F.explode(F.transform("places", lambda x: F.struct(
+        x["id"].alias("id"), F.get("lines", x["line"]).alias("text")))).alias("x")).select("x.*").where(
+        "text is not null")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -91,15 +95,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` are left out.  The first line of a component, by ``doc_id`` and
     place, is not returned.
     """
-    at = F.struct("doc_id", "line")
     distinct = materialize(_lines(docs, True).groupBy("content").agg(
-        F.min(at).alias("at"), F.count("*").alias("n"), F.first("bands").alias("bands")), "lines")
-    banded = distinct.select("at", F.posexplode("bands").alias("band", "hash"))
-    firsts = banded.groupBy("band", "hash").agg(F.min("at").alias("b"), F.count("*").alias("m")).where("m > 1")
-    pairs = materialize(banded.join(firsts, ["band", "hash"]).where("at != b").select(
-        F.col("at").alias("a"), "b").distinct(), "line-pairs")
-    texts = materialize(_texts(docs, pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct()),
-                        "line-texts")
+        F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"), F.first("bands").alias("bands")
+    ).withColumn("id", F.xxhash64("content")), "lines", release=True)
+    # Hashes of different bands never meet, so the band itself isn't needed.
+    banded = distinct.select("id", F.explode("bands").alias("hash"))
+    firsts = banded.groupBy("hash").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
+    pairs = materialize(banded.join(firsts.drop("last"), "hash").where("id != b").select(
+        F.col("id").alias("a"), "b").distinct(), "line-pairs", release=True)
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    texts = materialize(_texts(docs, distinct.select("id", "at").join(wanted, "id")), "line-texts", release=True)
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -111,9 +116,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
         F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("x")).select("x.*"), "line-links")
     labels = connected_components(both.select(F.col("src").alias("node")).distinct(), both)
+    alike_lines = distinct.select("id", "at").join(labels, F.col("id") == F.col("node"))
+    first_of = alike_lines.groupBy("label").agg(F.min("at").alias("stays"))
+    first_lines = alike_lines.join(first_of, "label").select("id", "stays")
     # The line that stays, for each content that occurs again or follows a similar one.
-    stays = distinct.join(labels, F.col("at") == F.col("node"), "left").select(
-        "content", "n", "at", F.coalesce("label", "at").alias("stays")).where("n > 1 or at != stays")
+    stays = distinct.select("content", "n", "at", "id").join(first_lines, "id", "left").select(
+        "content", "n", "at", F.coalesce("stays", "at").alias("stays")).where("n > 1 or at != stays")
     return _lines(docs, False).join(stays.select("content", "stays"), "content").where(
         F.struct("doc_id", "line") != F.col("stays")).select("doc_id", "line")
 
