@@ -131,7 +131,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     centres = members.groupBy("band", "hash").agg(F.min("first").alias("b"), F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(centres.drop("n"), ["band", "hash"]), "buckets")
     stars = members.where("first != b").select(F.col("first").alias("a"), "b").distinct()
-    links = materialize(_confirmed(stars, docs), "links")
+    links = materialize(_confirmed(stars, docs), "links", release=True)
 
     labels = _labels(links)
     # Each text against the next few in its bucket; the order differs from band to band.
