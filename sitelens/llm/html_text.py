@@ -68,7 +68,8 @@ def blocks_of(html: str) -> list[tuple[str, str, int]]:
     def close(tags: set[str] | frozenset[str], until: frozenset[str]) -> None:
         for depth in range(len(stack) - 1, -1, -1):
             if stack[depth][0] in tags:
-                flush()
+                if not tags <= INLINE:
+                    flush()
                 del stack[depth:]
                 return
             if stack[depth][0] in until:

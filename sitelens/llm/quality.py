@@ -18,7 +18,9 @@ SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 15
 MIN_WORDS = 50
 # A document is kept from this mean log ratio per n-gram on.
-THRESHOLD = -0.06
+THRESHOLD = -0.08
+# Occurrences that every bucket is given beforehand, in trusted documents as in all.
+PRIOR = 5.0
 # Trusted documents to learn from, at most; they are broadcast, so their number must be bounded.
 TRUSTED = 20_000
 
@@ -61,10 +63,11 @@ def n_gram_buckets(words: Column) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Per bucket, the log of its share in trusted documents over its share in all of ``docs``.
+    """Per bucket, the log of its count in trusted documents over the count its share in ``docs`` predicts.
 
     ``trusted`` lists ``doc_id``s; at most TRUSTED of them are used, chosen by
-    hash.  One is added to every count.  Only one row per bucket reaches the
+    hash.  PRIOR is added to both counts, so buckets too rare to judge by stay
+    neutral however few documents are trusted.  Only one row per bucket reaches the
     driver.
     """
     chosen = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct().orderBy(
@@ -74,10 +77,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         F.explode(n_gram_buckets(words_of(F.col("text")))).alias("bucket"),
         F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"),
     ).groupBy("bucket").agg(F.count("*").alias("n"), F.sum("is_trusted").alias("n_trusted"))
-    share = lambda n, total: (F.col(n) + 1) / (total + BUCKETS)
-    totals = counts.agg(F.sum("n").alias("all_n"), F.sum("n_trusted").alias("all_trusted"))
-    rows = counts.crossJoin(F.broadcast(totals)).select(
-        "bucket", F.log(share("n_trusted", F.col("all_trusted")) / share("n", F.col("all_n"))).alias("ratio")).collect()
+    totals = counts.agg((F.sum("n_trusted") / F.sum("n")).alias("trusted_share"))
+    rows = counts.crossJoin(F.broadcast(totals)).select("bucket", F.log(
+        (F.col("n_trusted") + PRIOR) / (F.col("n") * F.col("trusted_share") + PRIOR)).alias("ratio")).collect()
     ratios = [0.0] * BUCKETS
     for row in rows:
         ratios[row["bucket"]] = row["ratio"]
