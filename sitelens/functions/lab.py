@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, VariantType
 
 from sitelens.functions.catalog import AUDITS, CATEGORIES
 
@@ -40,7 +40,6 @@ def report_schema(categories: list[str] | None = None, audits: list[str] | None
     elif audits:
         fields.append(StructField(
             "audits", StructType([StructField(a, _SCORE, True) for a in audits]), True))
-    fields.append(StructField(CORRUPT, StringType(), True))
     return StructType(fields)
 
 
@@ -52,10 +51,20 @@ def parse_report(report: Column | str, categories: list[str] | None = None,
     document as a variant, computed only when the pruned parse failed).
     """
     col = F.col(report) if isinstance(report, str) else report
-    schema = report_schema(categories, audits, all_audits)
-    fast = F.from_json(col, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    fast_ok = fast.isNotNull() & fast.getField(CORRUPT).isNull()
-    whole = F.when(~fast_ok & col.isNotNull(), F.try_parse_json(col))
+    # The parser ignores what follows a complete object.  Inside a wrapper, trailing
+    # text, a second object or a stray brace keeps the end mark from being read.
+    wrapped = F.concat(F.lit('{"r":'), col, F.lit(',"end":1}'))
+    schema = StructType([StructField("r", report_schema(categories, audits, all_audits), True),
+                         StructField("end", IntegerType(), True), StructField(CORRUPT, StringType(), True)])
+    outer = F.from_json(wrapped, schema, {
+        "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    fast = outer.getField("r")
+    fast_ok = F.coalesce(fast.isNotNull() & outer.getField(CORRUPT).isNull() & (outer.getField("end") == 1),
+                         F.lit(False))
+    document = F.try_parse_json(wrapped)
+    whole = F.when(~fast_ok & (F.try_variant_get(document, "$.end", "int") == 1),
+                   F.try_variant_get(document, "$.r", "variant"))
     return F.struct(fast.alias("fast"), fast_ok.alias("fast_ok"), whole.alias("whole"))
 
 
@@ -121,7 +130,7 @@ def number_or_null(value: Column) -> Column:
 
 def hundredfold(value: Column) -> Column:
     """100 times a JSON number, computed in decimal so 0.57 gives exactly 57.0."""
-    exact = F.try_variant_get(value, "$", "decimal(28,9)")
+    exact = F.try_variant_get(value, "$", "decimal(30,15)")
     scaled = F.coalesce(
         (exact * F.lit(100).cast("decimal(3,0)")).cast("double"),
         F.try_variant_get(value, "$", "double") * F.lit(100.0))

@@ -84,10 +84,11 @@ def fast_site_classifier(sources: Sources, crawl_date: str = "2019_12_01", month
     # Stored once so the split, the feature fits and the training iterations reuse it.
     examples = materialize(fast_site_examples(sources, crawl_date, month), "fast-site-examples").persist()
     train, test = split_by_key_order(examples, "origin")
+    apps = train.select(F.explode("apps")).distinct().count()
     assembler = VectorAssembler(inputCols=[*_feature_names(), "cdn_vec", "apps_vec"], outputCol="features")
     model = Pipeline(stages=[
         *_cdn_stages(),
-        CountVectorizer(inputCol="apps", outputCol="apps_vec", binary=True, minDF=2.0),
+        CountVectorizer(inputCol="apps", outputCol="apps_vec", binary=True, minDF=1.0, vocabSize=max(apps, 1)),
         assembler,
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]).fit(train)

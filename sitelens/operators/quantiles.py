@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.session import materialize
+
 DEFAULT_ACCURACY = 10000
 
 # percentile_approx reads rank ceil(p * n) with p as a double, so 0.84 * 100
@@ -86,11 +88,10 @@ def values_at_ranks(df: DataFrame, group_cols: list[str], value: Column | str,
     counted = (df.select(*g, val.alias("_v"), F.coalesce(inc, F.lit(False)).alias("_inc"))
                .groupBy(*g, "_v").agg(F.count_if("_inc").alias("_c"))
                .where(F.col("_c") > 0))
-    groups = counted.select(*g).distinct()
-
-    ranged = (counted.where(F.col("_v").isNotNull())
-              .repartitionByRange(*g, "_v")
-              .withColumn("_part", F.spark_partition_id()))
+    # Stored with each row's block, so every branch below reads the same blocks and the source is read once.
+    stored = materialize(counted.repartitionByRange(*g, "_v").withColumn("_part", F.spark_partition_id()), "ranks")
+    groups = stored.select(*g).distinct()
+    ranged = stored.where(F.col("_v").isNotNull())
     in_block = Window.partitionBy(*g, "_part").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("_c").over(in_block))

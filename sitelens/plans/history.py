@@ -11,6 +11,7 @@ same table from scratch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ def _read(spark: SparkSession, path: str, schema: str, country: str) -> DataFram
     try:
         df = spark.read.schema(schema).parquet(path)
         return df.where(F.col("country") == country)
-    except Exception:  # nothing stored yet
+    except AnalysisException as error:
+        if not sinks.is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 

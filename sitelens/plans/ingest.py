@@ -16,7 +16,7 @@ from sitelens.functions.catalog import CATEGORIES
 from sitelens.sources import sinks
 from sitelens.sources.tables import Sources
 
-_SIX_DIGITS = r"^[0-9]{6}$"
+_SIX_DIGITS = r"^[0-9]{6}\z"
 _PARTS = ["bytesHtml", "bytesCSS", "bytesJS", "bytesImg", "bytesFont", "bytesFlash", "bytesJson", "bytesOther"]
 
 

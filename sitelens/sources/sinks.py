@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,15 @@ def new_run_id() -> str:
 def export_frames(frames: dict[str, DataFrame], out_dir: str, run_id: str | None = None) -> str:
     """Write each named frame as CSV (with header) and JSON Lines, then publish.
 
-    Each export is a folder of part files written by the executors (every CSV
-    part carries the header).  Files land in ``<out_dir>/runs/<run_id>/{csv,json}/<name>/``; the pointer
+    Each export is a folder with one file, in month order where the report has
+    months.  Files land in ``<out_dir>/runs/<run_id>/{csv,json}/<name>/``; the pointer
     ``<out_dir>/_CURRENT`` names the run and is replaced last.  Returns the run id.
     """
     run_id = run_id or new_run_id()
     base = f"{out_dir.rstrip('/')}/runs/{run_id}"
     for name, frame in frames.items():
+        # Reports have a few rows per month, so one sorted file holds each.
+        frame = frame.repartition(1).sortWithinPartitions(*[c for c in frame.columns if c == "month"] or frame.columns)
         frame.write.mode("overwrite").option("header", True).csv(f"{base}/csv/{name}")
         frame.write.mode("overwrite").option("ignoreNullFields", False).json(f"{base}/json/{name}")
     spark = next(iter(frames.values())).sparkSession if frames else None
@@ -57,12 +60,19 @@ def publish(spark: SparkSession, out_dir: str, run_id: str) -> None:
         f"{out_dir.rstrip('/')}/{POINTER}")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored at its path."""
+    return (error.getCondition() or "").startswith("PATH_NOT_FOUND")
+
+
 def current_run(spark: SparkSession, out_dir: str) -> str | None:
     """The published run id, or None before the first run."""
     try:
         row = spark.read.text(f"{out_dir.rstrip('/')}/{POINTER}").first()
-    except Exception:  # the pointer does not exist yet
-        return None
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None  # nothing was published yet
     return row[0] if row else None
 
 

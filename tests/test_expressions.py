@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from sitelens.functions import lab
 from sitelens.functions.catalog import API_PATTERNS
 from sitelens.functions.patterns import body_matches
 from sitelens.functions.urls import host_of, origin_of_home_page, strip_trailing_slashes
@@ -68,3 +69,14 @@ def test_home_page_key_equals_the_concatenation_rule(spark):
     by_key = u_df.join(o_df, origin_of_home_page("url") == F.col("origin")).count()
     by_concat = sum(1 for u in urls for o in origins if u == o + "/")
     assert by_key == by_concat
+
+
+def test_malformed_reports_are_rejected(spark):
+    good = '{"categories":{"seo":{"score":0.123456789123}}}'
+    bad = [good + " xyz", good + "{", good + "}", good + good, good.replace('"', "'"), good.replace("0.123456789123", "NaN")]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate([good, *bad])], "i int, report string")
+    parsed = lab.parse_report("report", categories=["seo"])
+    got = {r.i: (r.ok, r.score) for r in rows.select(
+        "i", lab.parsed_ok(parsed).alias("ok"), lab.hundredfold(lab.category_score(parsed, "seo")).alias("score")).collect()}
+    assert got.pop(0) == (True, 12.3456789123)
+    assert set(got.values()) == {(False, None)}
