@@ -12,6 +12,7 @@ from sitelens.operators.cohorts import MATCH, Cohort, restrict
 from sitelens.operators.field_analysis import item_sets, pair_counts
 from sitelens.operators.quantiles import exact_ranks
 from sitelens.operators.reports import resource_bytes
+from sitelens.session import materialize
 from sitelens.sources.periods import crawl_midnight_seconds, first_of_month, latest_date
 from sitelens.sources.schemas import CRAWL_TIME_COLUMN
 from sitelens.sources.tables import Sources
@@ -328,74 +329,36 @@ def third_party_share(response_bodies: DataFrame, crawl_date: str | None = None)
 def shared_response_bodies(response_bodies: DataFrame) -> DataFrame:
     """Bodies served identically on at least two distinct pages.
 
-    Bodies are grouped by a 96-bit fingerprint plus their length, so only
-    fingerprints and page names are shuffled; the text travels once per task
-    through ``min``/``max`` partial aggregates.  ``min == max`` proves that a
-    group holds one exact text; any group where it does not (a fingerprint
-    collision) is regrouped by the full text.
+    Bodies are counted by their SHA-256 digest, so the text of a body on one page
+    is never shuffled for it.  The text of each shared body is then fetched from one
+    of its responses.
     """
-    rows = response_bodies.where(F.col("body").isNotNull() & (F.length("body") > 0)).select(
-        "page", "body", F.xxhash64("body").alias("h1"), F.hash("body").alias("h2"),
-        F.length("body").alias("len"))
-    keys = ["h1", "h2", "len"]
-    pages = rows.select(*keys, "page").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("pages"))
-    texts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("responses"),
-                                    F.min("body").alias("lo"), F.max("body").alias("hi"))
-    groups = texts.join(pages.where(F.col("pages") >= 2), keys)
-    clean = groups.where(F.col("lo") == F.col("hi")).select(
-        F.col("lo").alias("body"), F.col("len").cast("long").alias("length"),
-        F.col("pages").cast("long"), F.col("responses").cast("long"))
-    mixed = groups.where(F.col("lo") != F.col("hi")).select(*keys)
-    regrouped = (rows.join(mixed, keys, "left_semi")
-                 .groupBy("body").agg(F.count_distinct("page").alias("pages"),
-                                      F.count(F.lit(1)).alias("responses"))
-                 .where(F.col("pages") >= 2)
-                 .select("body", F.length("body").cast("long").alias("length"),
-                         F.col("pages").cast("long"), F.col("responses").cast("long")))
-    return clean.unionByName(regrouped)
+    rows = response_bodies.where(F.length("body") > 0).select("requestid", "page", "body")
+    digest = F.sha2("body", 256).alias("digest")
+    per_page = rows.select("requestid", "page", digest).groupBy("digest", "page").agg(
+        F.count(F.lit(1)).alias("responses"), F.min("requestid").alias("requestid"))
+    shared = materialize(per_page.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("responses").alias("responses"),
+        F.min("requestid").alias("requestid")).where("pages >= 2"), "shared-bodies")
+    # A repeated request id can bring the same text twice.
+    return rows.select("requestid", "body", digest).join(shared, ["requestid", "digest"]).dropDuplicates(
+        ["digest"]).select("body", F.length("body").cast("long").alias("length"), "pages", "responses")
 
 
 # -- data quality ------------------------------------------------------------------------
 
-# Text columns that can be very long; they are grouped by fingerprint, not by value.
+# Text columns that can be very long; rows are compared by their digests.
 LONG_TEXT_COLUMNS = {"lighthouse": ["report"], "response_bodies": ["body"]}
 
 
-def _fingerprints(c: str) -> list[Column]:
-    return [F.xxhash64(c), F.hash(c)]
-
-
-def distinct_rows(df: DataFrame, long_text: list[str], fingerprints=_fingerprints) -> DataFrame:
+def distinct_rows(df: DataFrame, long_text: list[str]) -> DataFrame:
     """One-row frame with ``rows`` and ``distinct_rows`` over all columns (nulls equal nulls).
 
-    Long text columns are grouped by a 96-bit fingerprint and length; the
-    ``min``/``max`` of each group's text proves it holds one value, and groups
-    where it does not (a fingerprint collision) are regrouped by the full rows.
+    Long text columns are replaced by their SHA-256 digest, so no text is shuffled.
     """
-    short = [c for c in df.columns if c not in long_text]
-    prints = []
-    for c in long_text:
-        h1, h2 = fingerprints(c)
-        prints += [h1.alias(f"_h1_{c}"), h2.alias(f"_h2_{c}"), F.length(c).alias(f"_n_{c}")]
-    keyed = df.select(*short, *long_text, *prints)
-    keys = short + [f"_{p}_{c}" for c in long_text for p in ("h1", "h2", "n")]
-    groups = keyed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[agg for c in long_text for agg in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))])
-    one_text = F.lit(True)
-    for c in long_text:
-        one_text = one_text & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
-    clean = groups.where(one_text).agg(
+    keys = [F.sha2(c, 256).alias(c) if c in long_text else F.col(c) for c in df.columns]
+    return df.select(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")).agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    if not long_text:
-        return clean
-    mixed = groups.where(~one_text).select(*[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)])
-    same_key = [F.col(k).eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
-    exact = (keyed.join(mixed, same_key, "left_semi")
-             .groupBy(*short, *long_text).agg(F.count(F.lit(1)).alias("_rows"))
-             .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    both = clean.unionByName(exact)
-    return both.agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
 
 
 def duplicate_row_summary(sources: Sources) -> DataFrame:

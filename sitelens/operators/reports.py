@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions import lab
 from sitelens.functions.catalog import (
+    BASE_COHORT,
     AUDITS,
     CATEGORIES,
     MEDIAN_HUNDREDTHS,
@@ -30,6 +31,7 @@ from sitelens.functions.patterns import pattern_flags
 from sitelens.functions.urls import origin_of_home_page, strip_trailing_slashes
 from sitelens.operators.cohorts import MATCH, Cohort, CohortSet, fan_out, restrict
 from sitelens.operators.quantiles import approx_ranks, exact_ranks, fraction
+from sitelens.session import materialize
 from sitelens.sources.periods import first_of_month, latest_crawl_date, latest_date
 from sitelens.sources.tables import Sources
 
@@ -199,6 +201,18 @@ def page_weight_monthly(sources: Sources, target: Target, year: int = 2019,
                   label_col="percentile", value_col="weight")
 
 
+def page_weight_by_technology(sources: Sources, target: Target) -> DataFrame:
+    """Pages and exact median home-page weight in KiB per technology cohort and first-of-month mobile crawl."""
+    rows, _ = _home_page_weights(sources, target, F.lit(True), ["bytesTotal"])
+    rows = materialize(rows.where(F.col("cohort") != BASE_COHORT).select(
+        "cohort", F.concat("crawl_date", F.lit("_mobile")).alias("month"),
+        (F.col("bytesTotal") / F.lit(1024.0)).alias("kib")), "home-page-weights")
+    keys = ["cohort", "month"]
+    medians = exact_ranks(rows, keys, "kib", [("median", MEDIAN_HUNDREDTHS)], value_col="weight")
+    pages = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("pages"))
+    return pages.join(medians, keys).select(*keys, "pages", "weight")
+
+
 def page_weight_med_monthly(sources: Sources, target: Target, exact: bool = False) -> DataFrame:
     """Monthly median KiB of six resource types per first-of-month mobile crawl."""
     cols = sorted({c for _, group in RESOURCES for c in group})

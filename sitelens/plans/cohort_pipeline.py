@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.catalog import BASE_COHORT, DEFAULT_TECHNOLOGIES
+from sitelens.functions.naming import checked_cohort_names
 from sitelens.operators import cohorts as co
 from sitelens.operators import reports as rp
 from sitelens.session import materialize
@@ -100,9 +101,13 @@ def stack_reports(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def cohort_reports(sources: Sources, country: str, technologies: list[str] | None = None,
-                   year: int = 2019) -> DataFrame:
-    """All six reports for every cohort of a country, stacked."""
-    return stack_reports(report_frames(sources, country, technologies, year))
+                   year: int = 2019, out_dir: str | None = None) -> DataFrame:
+    """All six reports for every cohort of a country, stacked; exports them with ``out_dir``."""
+    frames = report_frames(sources, country, technologies, year)
+    if out_dir:
+        frames = {name: materialize(frame, name) for name, frame in frames.items()}
+        export_reports(frames, technologies, out_dir)
+    return stack_reports(frames)
 
 
 def export_name(report: str, cohort: str) -> str:
@@ -111,17 +116,15 @@ def export_name(report: str, cohort: str) -> str:
 
 def export_cohort_reports(sources: Sources, country: str, out_dir: str,
                           technologies: list[str] | None = None, year: int = 2019) -> str:
-    """Compute, then export one CSV and one JSON Lines output per report and cohort.
+    """Compute each report once and export it per cohort; returns the published run id."""
+    frames = {name: materialize(frame, name) for name, frame in
+              report_frames(sources, country, technologies, year).items()}
+    return export_reports(frames, technologies, out_dir)
 
-    Each report is computed once and stored; the exports read the stored
-    result.  Returns the published run id.
-    """
-    from sitelens.functions.naming import checked_cohort_names
 
-    techs = technologies or DEFAULT_TECHNOLOGIES
-    names = [BASE_COHORT, *checked_cohort_names(techs).values()]
-    frames = {name: materialize(frame) for name, frame in
-              report_frames(sources, country, techs, year).items()}
+def export_reports(frames: dict[str, DataFrame], technologies: list[str] | None, out_dir: str) -> str:
+    """Export one CSV and one JSON Lines output per report and cohort; returns the published run id."""
+    names = [BASE_COHORT, *checked_cohort_names(technologies or DEFAULT_TECHNOLOGIES).values()]
     exports: dict[str, DataFrame] = {}
     for report, frame in frames.items():
         for cohort in names:

@@ -3,7 +3,9 @@
 Every loader reads with the declared schema, splits unusable rows into a
 quarantine with a reason, and writes with dynamic partition overwrite, so a
 rerun replaces exactly the partitions it loads and nothing else.  Each
-``*_rows`` function is the pure transformation; ``load_*`` adds the writes.
+``*_rows`` function is the pure transformation; ``load_*`` adds the writes and
+returns the stored table.  Rejected rows are kept per batch: loading a batch
+again replaces its rejects, even when none are left.
 """
 
 from __future__ import annotations
@@ -28,8 +30,15 @@ def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def _quarantine(bad: DataFrame, out_dir: str, table: str, batch: str) -> None:
-    sinks.write_table(bad.withColumn("batch", F.lit(batch)),
-                      f"{out_dir.rstrip('/')}/quarantine/{table}", ["batch"], dynamic=True)
+    sinks.write_table(bad, f"{out_dir.rstrip('/')}/quarantine/{table}/batch={batch}")
+
+
+def _store(rows: DataFrame, out_dir: str, table: str, partition_by: list[str]) -> DataFrame:
+    """Replace the partitions of ``table`` that ``rows`` holds, and return the whole table."""
+    path = f"{out_dir.rstrip('/')}/{table}"
+    sinks.write_table(rows, path, partition_by, dynamic=True)
+    # With its schema given, months in partition names stay text.
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 # -- field data ---------------------------------------------------------------------
@@ -52,10 +61,10 @@ def field_visit_rows(field_visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def load_field_visits(sources: Sources, out_dir: str, batch: str = "manual") -> None:
+def load_field_visits(sources: Sources, out_dir: str, batch: str) -> DataFrame:
     good, bad = field_visit_rows(sources.field_visits)
-    sinks.write_table(good, f"{out_dir.rstrip('/')}/field_visits", ["country", "yyyymm"], dynamic=True)
     _quarantine(bad, out_dir, "field_visits", batch)
+    return _store(good, out_dir, "field_visits", ["country", "yyyymm"])
 
 
 def country_summary_rows(country_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,10 +75,10 @@ def country_summary_rows(country_summary: DataFrame) -> tuple[DataFrame, DataFra
     return _split(country_summary, reason)
 
 
-def load_country_summary(sources: Sources, out_dir: str, batch: str = "manual") -> None:
+def load_country_summary(sources: Sources, out_dir: str, batch: str) -> DataFrame:
     good, bad = country_summary_rows(sources.country_summary)
-    sinks.write_table(good, f"{out_dir.rstrip('/')}/country_summary", ["yyyymm"], dynamic=True)
     _quarantine(bad, out_dir, "country_summary", batch)
+    return _store(good, out_dir, "country_summary", ["yyyymm"])
 
 
 def merged_metrics(metrics_summary: DataFrame) -> DataFrame:
@@ -80,10 +89,9 @@ def merged_metrics(metrics_summary: DataFrame) -> DataFrame:
         F.max("p75_fcp").alias("p75_fcp"), F.count(F.lit(1)).alias("source_rows"))
 
 
-def merge_metrics(metrics_summary: DataFrame, out_dir: str) -> None:
+def merge_metrics(metrics_summary: DataFrame, out_dir: str) -> DataFrame:
     """Upsert by month: each delivered month replaces its partition; other months stay."""
-    sinks.write_table(merged_metrics(metrics_summary), f"{out_dir.rstrip('/')}/metrics_summary",
-                      ["yyyymm"], dynamic=True)
+    return _store(merged_metrics(metrics_summary), out_dir, "metrics_summary", ["yyyymm"])
 
 
 # -- crawl data -----------------------------------------------------------------------
@@ -106,10 +114,10 @@ def lighthouse_score_rows(lighthouse: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad.select("crawl_date", "client", "url", "fetched_at", "report", "reason")
 
 
-def load_lighthouse_scores(sources: Sources, out_dir: str, batch: str = "manual") -> None:
+def load_lighthouse_scores(sources: Sources, out_dir: str, batch: str) -> DataFrame:
     good, bad = lighthouse_score_rows(sources.lighthouse)
-    sinks.write_table(good, f"{out_dir.rstrip('/')}/lighthouse_scores", ["crawl_date", "client"], dynamic=True)
     _quarantine(bad, out_dir, "lighthouse", batch)
+    return _store(good, out_dir, "lighthouse_scores", ["crawl_date", "client"])
 
 
 def summary_page_rows(summary_pages: DataFrame) -> DataFrame:
@@ -124,9 +132,8 @@ def summary_page_rows(summary_pages: DataFrame) -> DataFrame:
     return summary_pages.withColumn("weight_ok", F.when(all_present, F.col("bytesTotal") == total))
 
 
-def load_summary_pages(sources: Sources, out_dir: str) -> None:
-    sinks.write_table(summary_page_rows(sources.summary_pages), f"{out_dir.rstrip('/')}/summary_pages",
-                      ["crawl_date", "client"], dynamic=True)
+def load_summary_pages(sources: Sources, out_dir: str) -> DataFrame:
+    return _store(summary_page_rows(sources.summary_pages), out_dir, "summary_pages", ["crawl_date", "client"])
 
 
 def technology_rows(technologies: DataFrame) -> DataFrame:
@@ -134,9 +141,8 @@ def technology_rows(technologies: DataFrame) -> DataFrame:
     return technologies.select("crawl_date", "client", "url", "category", "app", "info")
 
 
-def load_technologies(sources: Sources, out_dir: str) -> None:
-    sinks.write_table(technology_rows(sources.technologies), f"{out_dir.rstrip('/')}/technologies",
-                      ["crawl_date", "client"], dynamic=True)
+def load_technologies(sources: Sources, out_dir: str) -> DataFrame:
+    return _store(technology_rows(sources.technologies), out_dir, "technologies", ["crawl_date", "client"])
 
 
 def response_body_rows(response_bodies: DataFrame) -> DataFrame:
@@ -144,6 +150,5 @@ def response_body_rows(response_bodies: DataFrame) -> DataFrame:
     return response_bodies.withColumn("body_length", F.length("body").cast("int"))
 
 
-def load_response_bodies(sources: Sources, out_dir: str) -> None:
-    sinks.write_table(response_body_rows(sources.response_bodies), f"{out_dir.rstrip('/')}/response_bodies",
-                      ["crawl_date", "client"], dynamic=True)
+def load_response_bodies(sources: Sources, out_dir: str) -> DataFrame:
+    return _store(response_body_rows(sources.response_bodies), out_dir, "response_bodies", ["crawl_date", "client"])

@@ -19,7 +19,7 @@ from sitelens.operators import reports as rp
 from sitelens.operators import scorecards as sc
 from sitelens.plans import cohort_pipeline, ingest
 from sitelens.session import scratch_path
-from sitelens.sources import periods
+from sitelens.sources import periods, sinks
 from sitelens.sources.tables import Sources
 from sitelens.streaming import jobs as sj
 from sitelens.streaming.jobs import StreamPaths
@@ -156,14 +156,18 @@ def api_adoption_monthly(spark: SparkSession, base_dir: str, country: str = DEFA
 
 def build_cohorts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                   technologies: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
-    """``(country, cohort, origin)`` of the base and technology cohorts; stores them with ``out_dir``."""
-    return cohort_pipeline.build_cohorts(_sources(spark, base_dir), country, technologies, out_dir)
+    """Store the base and technology cohorts and return them as ``(country, cohort, origin)``."""
+    out_dir = out_dir or scratch_path(spark, "cohorts")
+    cohort_pipeline.build_cohorts(_sources(spark, base_dir), country, technologies, out_dir)
+    return cohort_pipeline.read_cohorts(spark, out_dir, country)
 
 
 def cohort_reports(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
-                   technologies: list[str] | None = None, year: int = 2019) -> DataFrame:
-    """The six monthly reports for every cohort, stacked as ``(report, cohort, month, label, value)``."""
-    return cohort_pipeline.cohort_reports(_sources(spark, base_dir), country, technologies, year)
+                   technologies: list[str] | None = None, year: int = 2019,
+                   out_dir: str | None = None) -> DataFrame:
+    """Export the six monthly reports of every cohort; returns ``(report, cohort, month, label, value)``."""
+    return cohort_pipeline.cohort_reports(_sources(spark, base_dir), country, technologies, year,
+                                          out_dir or scratch_path(spark, "exports"))
 
 
 def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
@@ -402,40 +406,50 @@ def technology_scorecard(spark: SparkSession, base_dir: str, country: str = DEFA
 
 
 # -- ingest ----------------------------------------------------------------------------
+#
+# Each job stores its table under ``out_dir`` (a fresh folder under the checkpoint
+# folder by default) and returns it.  ``batch`` names the delivery in the quarantine.
 
-def ingest_field_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable field rows in the flat load shape (the quarantine is written by ``load_field_visits``)."""
-    return ingest.field_visit_rows(_sources(spark, base_dir).field_visits)[0]
+def ingest_field_visits(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        batch: str | None = None) -> DataFrame:
+    """Load field rows in the flat load shape; rows without country, month or origin are quarantined."""
+    return ingest.load_field_visits(_sources(spark, base_dir), out_dir or scratch_path(spark, "tables"),
+                                    batch or sinks.new_run_id())
 
 
-def ingest_country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Country-origin listings kept as delivered, without rows that have a bad month or no origin."""
-    return ingest.country_summary_rows(_sources(spark, base_dir).country_summary)[0]
+def ingest_country_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           batch: str | None = None) -> DataFrame:
+    """Load country-origin listings as delivered; rows with a bad month or no origin are quarantined."""
+    return ingest.load_country_summary(_sources(spark, base_dir), out_dir or scratch_path(spark, "tables"),
+                                       batch or sinks.new_run_id())
 
 
-def merge_metrics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One metrics row per month and origin, restated and repeated rows summed."""
-    return ingest.merged_metrics(_sources(spark, base_dir).metrics_summary)
+def merge_metrics_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge metrics into one row per month and origin, restated and repeated rows summed."""
+    return ingest.merge_metrics(_sources(spark, base_dir).metrics_summary,
+                                out_dir or scratch_path(spark, "tables"))
 
 
-def ingest_lighthouse_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed category scores and passed audits of every parsable lab report."""
-    return ingest.lighthouse_score_rows(_sources(spark, base_dir).lighthouse)[0]
+def ingest_lighthouse_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                             batch: str | None = None) -> DataFrame:
+    """Load typed scores and passed audits of every lab report; malformed reports are quarantined."""
+    return ingest.load_lighthouse_scores(_sources(spark, base_dir), out_dir or scratch_path(spark, "tables"),
+                                         batch or sinks.new_run_id())
 
 
-def ingest_summary_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page summaries with a flag telling whether the total weight equals its parts."""
-    return ingest.summary_page_rows(_sources(spark, base_dir).summary_pages)
+def ingest_summary_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load page summaries with a flag telling whether the total weight equals its parts."""
+    return ingest.load_summary_pages(_sources(spark, base_dir), out_dir or scratch_path(spark, "tables"))
 
 
-def ingest_technologies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Technology detections exactly as delivered."""
-    return ingest.technology_rows(_sources(spark, base_dir).technologies)
+def ingest_technologies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load technology detections exactly as delivered."""
+    return ingest.load_technologies(_sources(spark, base_dir), out_dir or scratch_path(spark, "tables"))
 
 
-def ingest_response_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Response bodies with their length in characters."""
-    return ingest.response_body_rows(_sources(spark, base_dir).response_bodies)
+def ingest_response_bodies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load response bodies with their length in characters."""
+    return ingest.load_response_bodies(_sources(spark, base_dir), out_dir or scratch_path(spark, "tables"))
 
 
 # -- streaming ---------------------------------------------------------------------------
@@ -531,3 +545,11 @@ def cdn_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT
     """Share of the base cohort's mobile home pages served through each CDN, per first-of-month crawl."""
     src = _sources(spark, base_dir)
     return rp.cdn_share_monthly(src, _base(src, country))
+
+
+def page_weight_by_technology(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                              technologies: list[str] | None = None) -> DataFrame:
+    """Median home-page weight of each technology cohort for every first-of-month mobile crawl."""
+    src = _sources(spark, base_dir)
+    plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
+    return rp.page_weight_by_technology(src, plan.cohorts)

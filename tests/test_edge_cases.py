@@ -243,18 +243,21 @@ def test_missing_country_fails_clearly(spark):
         latest_field_month_frame(src.field_visits, "id").collect()
 
 
-def test_distinct_rows_stay_exact_when_fingerprints_collide(spark):
-    from pyspark.sql import functions as F
-
+def test_distinct_rows_tell_null_empty_and_similar_texts_apart(spark):
     from sitelens.operators.crawl_analysis import distinct_rows
 
     rows = [("p1", "abc"), ("p1", "abc"), ("p1", "abd"), ("p2", None), ("p2", None), ("p2", "")]
-    df = spark.createDataFrame(rows, "page string, body string")
-    # Every text gets the same fingerprint, so only the exact regrouping can tell them apart.
-    same = distinct_rows(df, ["body"], fingerprints=lambda c: [F.lit(1), F.lit(2)]).first()
-    usual = distinct_rows(df, ["body"]).first()
-    assert (same.rows, same.distinct_rows) == (6, 4)
-    assert (usual.rows, usual.distinct_rows) == (6, 4)
+    counts = distinct_rows(spark.createDataFrame(rows, "page string, body string"), ["body"]).first()
+    assert (counts.rows, counts.distinct_rows) == (6, 4)
+
+
+def test_shared_bodies_count_pages_and_survive_repeated_request_ids(spark):
+    from sitelens.operators.crawl_analysis import shared_response_bodies
+
+    rows = [(1, "p1", "lib"), (1, "p1", "lib"), (2, "p2", "lib"), (1, "p3", "own"), (3, "p1", "two"),
+            (4, "p1", "two"), (5, "p1", ""), (6, "p2", ""), (7, "p1", None), (8, "p2", None)]
+    found = shared_response_bodies(spark.createDataFrame(rows, "requestid long, page string, body string"))
+    assert [tuple(r) for r in found.collect()] == [("lib", 3, 2, 3)]
 
 
 def test_unusual_but_valid_reports_are_parsed_by_content(spark):

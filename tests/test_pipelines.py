@@ -159,3 +159,25 @@ def test_a_failed_export_run_leaves_the_published_run_in_place(spark, workdir):
     assert sinks.current_run(spark, workdir) == first
     back = sinks.read_export(spark, workdir, "fcp_monthly", "json")
     assert [tuple(r) for r in back.select("month", "fcp", "pct").collect()] == [("201901", "fast", 0.5)]
+
+
+def test_loading_a_batch_again_replaces_its_rejects(spark, workdir):
+    bad = write_tables(spark, country_summary=[listed("201907", "id", A), listed("2019-7", "id", A)])
+    good = write_tables(spark, country_summary=[listed("201907", "id", A)])
+
+    def rejects():
+        return {r.batch: r["count"] for r in spark.read.parquet(
+            os.path.join(workdir, "quarantine", "country_summary")).groupBy("batch").count().collect()}
+
+    ingest.load_country_summary(bad, workdir, batch="first")
+    ingest.load_country_summary(bad, workdir, batch="second")
+    assert rejects() == {"first": 1, "second": 1}
+    table = ingest.load_country_summary(good, workdir, batch="first")
+    assert rejects() == {"second": 1}
+    assert [(r.yyyymm, r.origin) for r in table.collect()] == [("201907", A)]
+
+
+@pytest.mark.parametrize("load", [ingest.load_summary_pages, ingest.load_technologies, ingest.load_response_bodies])
+def test_crawl_loaders_store_all_rows_once(spark, src, workdir, load):
+    first = spark_rows(load(src, workdir))
+    assert first and spark_rows(load(src, workdir)) == first
