@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 2
 SKETCHES = BANDS * ROWS
 NEIGHBOURS = 4
+# Texts of a large bucket that one window sorts, on average.
+PART = 1000
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(BASES[0])) | np.uint64(1)
 
 
@@ -118,34 +120,39 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     further.  Null texts and texts without words are alone in their class.  Rows
     without ``doc_id`` give no row; repeated ids give one.
 
-    Within a bucket of candidates each text is compared with the bucket's first.
-    Texts still in different classes are then compared with NEIGHBOURS others of
-    each bucket they share.  That is every pair in buckets of up to NEIGHBOURS + 1
-    texts.  In larger ones it is enough to join a class through some of its many
-    links, and pairs grow with the number of documents, not with its square.
+    Within a bucket of candidates each text is compared with the bucket's hub: the
+    text that shares most buckets with others, so usually the one its copies were
+    made from.  In buckets that still hold several classes, each text is then
+    compared with NEIGHBOURS others.  That is every pair in buckets of up to
+    NEIGHBOURS + 1 texts.  Larger ones are tried again in another order for as long
+    as that joins classes, so pairs grow with the number of documents, not with its
+    square.
     """
     sketched = materialize(_sketch(docs), "sketches")
     firsts = materialize(sketched.groupBy("content").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "contents")
-    members = firsts.select("first", F.posexplode("bands").alias("band", "hash"))
-    centres = members.groupBy("band", "hash").agg(F.min("first").alias("b"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(centres.drop("n"), ["band", "hash"]), "buckets")
-    stars = members.where("first != b").select(F.col("first").alias("a"), "b").distinct()
+    members = firsts.select("first", F.posexplode("bands").alias("band", "hash"), F.col("bands")).select(
+        "first", "band", "hash", F.get("bands", (F.col("band") + 1) % BANDS).alias("next_hash"))
+    sizes = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(sizes, ["band", "hash"]), "buckets")
+    shared = members.groupBy("first").agg(F.sum("n").alias("shared"))
+    hubs = members.join(shared, "first").groupBy("band", "hash").agg(
+        F.max(F.struct("shared", -F.col("first"), "first"))["first"].alias("b"))
+    stars = materialize(members.join(hubs, ["band", "hash"]).where("first != b").select(
+        F.col("first").alias("a"), "b").distinct(), "stars")
+    tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = materialize(_confirmed(stars, docs), "links", release=True)
-
     labels = _labels(links)
-    # Each text against the next few in its bucket; the order differs from band to band.
-    in_bucket = Window.partitionBy("band", "hash").orderBy(F.xxhash64("first", "band"), "first")
-    here = F.struct("first", F.coalesce("label", "first").alias("label"))
-    neighbours = members.join(labels, F.col("first") == F.col("node"), "left").select(
-        "first", F.coalesce("label", "first").alias("label"),
-        F.array(*[F.lag(here, k).over(in_bucket) for k in range(1, NEIGHBOURS + 1)]).alias("others"),
-    ).withColumn("other", F.explode("others")).where("label != other.label").select(
-        F.greatest("first", "other.first").alias("a"), F.least("first", "other.first").alias("b"),
-    ).distinct().join(stars, ["a", "b"], "left_anti")
-    more = materialize(_confirmed(neighbours, docs), "links")
-    if not more.isEmpty():
-        labels = _labels(links.union(more))
+
+    attempt = 0
+    while True:
+        near = _neighbours(members, labels, attempt).join(tried, ["a", "b"], "left_anti")
+        more = materialize(_confirmed(near, docs), "links", release=True)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        labels = _labels(links)
+        attempt += 1
 
     classes = sketched.join(firsts.select("content", "first"), "content").join(
         labels, F.col("first") == F.col("node"), "left").groupBy("doc_id").agg(
@@ -154,6 +161,26 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return every.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def _neighbours(members: DataFrame, labels: DataFrame, attempt: int) -> DataFrame:
+    """Pairs ``(a, b)`` of texts in unlike classes that stand near each other in a bucket.
+
+    Texts that share the next band as well stand side by side.  Large buckets are
+    dealt into parts of about PART texts, anew for each attempt, so no task sorts a
+    whole one.  Small buckets are complete after the first attempt.
+    """
+    labelled = members.where(F.lit(attempt == 0) | (F.col("n") > NEIGHBOURS + 1)).join(
+        labels, F.col("first") == F.col("node"), "left").select(
+        "first", "band", "hash", "next_hash", F.coalesce("label", "first").alias("label"),
+        F.pmod(F.xxhash64("first", F.lit(attempt)), F.ceil(F.col("n") / PART)).alias("part"))
+    in_part = Window.partitionBy("band", "hash", "part").orderBy(
+        "next_hash", F.xxhash64("first", "band", F.lit(attempt)), "first")
+    here = F.struct("first", "label")
+    return labelled.select(
+        "first", "label", F.array(*[F.lag(here, k).over(in_part) for k in range(1, NEIGHBOURS + 1)]).alias("others"),
+    ).withColumn("other", F.explode("others")).where("label != other.label").select(
+        F.greatest("first", "other.first").alias("a"), F.least("first", "other.first").alias("b")).distinct()
+
+
 def _labels(links: DataFrame) -> DataFrame:
     """``(node, label)`` of documents in at least one link."""
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))

@@ -101,6 +101,25 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(label))
 
 
+def test_copies_that_only_resemble_their_original_are_one_class(spark):
+    """Each copy is within 0.8 of the original but not of the other copies; the original isn't the first."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for copy in range(80):
+        one = list(base)
+        for k, at in enumerate(range(rng.randrange(5, 45), 400, 45)):
+            if k < 8:
+                one[at] = f"copy{copy}x{k}"
+        texts.append(" ".join(one))
+    texts[50] = " ".join(base)
+    keys = [near_duplicates.shingles(text) for text in texts]
+    alike = [near_duplicates.aligned_similarity(keys[0], key) > 0 for key in keys[1:]]
+    assert alike[49] and sum(alike) < 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_similar_lines_stay_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank today"
     docs = spark.createDataFrame(
