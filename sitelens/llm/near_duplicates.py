@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.hashing import BASES, mix, numbered, window_hashes, words_of
@@ -74,24 +74,27 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """``(doc_id, content, bands)`` of documents with at least one word."""
+    """``(doc_id, content, size, bands)`` of documents with at least one word; ``size`` counts shingles."""
 
     def run(batches):
         for batch in batches:
-            ids, contents, bands = [], [], []
+            ids, contents, sizes, bands = [], [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = " ".join((text or "").lower().split())
                 if doc is not None and words:
                     ids.append(doc)
                     contents.append(blake2b(words.encode(), digest_size=16).digest())
-                    sketches = order_sketches(shingles(words)).reshape(BANDS, ROWS)
+                    keys = shingles(words)
+                    sizes.append(len(keys))
+                    sketches = order_sketches(keys).reshape(BANDS, ROWS)
                     bands.append(mix(sketches[:, 0] * np.uint64(BASES[0]) + sketches[:, 1]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "content", "bands"])
+                [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "content", "size", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, content binary, bands array<long>")
+        run, "doc_id long, content binary, size long, bands array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -123,23 +126,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Within a bucket of candidates each text is compared with the bucket's hub: the
     text that shares most buckets with others, so usually the one its copies were
     made from.  In buckets that still hold several classes, each text is then
-    compared with NEIGHBOURS others.  That is every pair in buckets of up to
-    NEIGHBOURS + 1 texts.  Larger ones are tried again in another order for as long
-    as that joins classes, so pairs grow with the number of documents, not with its
+    compared with NEIGHBOURS others in each of two orders.  That is every pair in buckets of up to
+    NEIGHBOURS + 1 texts.  Larger ones are dealt and tried again for as long as that
+    joins classes, so pairs grow with the number of documents, not with its
     square.
     """
     sketched = materialize(_sketch(docs), "sketches")
     firsts = materialize(sketched.groupBy("content").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "contents")
-    members = firsts.select("first", F.posexplode("bands").alias("band", "hash"), F.col("bands")).select(
-        "first", "band", "hash", F.get("bands", (F.col("band") + 1) % BANDS).alias("next_hash"))
+        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands")), "contents")
+    members = firsts.select("first", "size", F.posexplode("bands").alias("band", "hash"), "bands").select(
+        "first", "size", "band", "hash", F.get("bands", (F.col("band") + 1) % BANDS).alias("next_hash"))
     sizes = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, ["band", "hash"]), "buckets")
     shared = members.groupBy("first").agg(F.sum("n").alias("shared"))
     hubs = members.join(shared, "first").groupBy("band", "hash").agg(
-        F.max(F.struct("shared", -F.col("first"), "first"))["first"].alias("b"))
-    stars = materialize(members.join(hubs, ["band", "hash"]).where("first != b").select(
-        F.col("first").alias("a"), "b").distinct(), "stars")
+        F.max(F.struct("shared", -F.col("first"), "first", "size")).alias("hub"))
+    stars = materialize(members.join(hubs, ["band", "hash"]).where(
+        (F.col("first") != F.col("hub.first")) & _similar_in_size("size", "hub.size")).select(
+        F.col("first").alias("a"), F.col("hub.first").alias("b")).distinct(), "stars")
     tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = materialize(_confirmed(stars, docs), "links", release=True)
     labels = _labels(links)
@@ -161,23 +165,31 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return every.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def _similar_in_size(a: str, b: str) -> Column:
+    """Whether texts of so many shingles can reach SIMILARITY at all."""
+    return F.least(a, b) / F.greatest(a, b) >= SIMILARITY
+
+
 def _neighbours(members: DataFrame, labels: DataFrame, attempt: int) -> DataFrame:
     """Pairs ``(a, b)`` of texts in unlike classes that stand near each other in a bucket.
 
-    Texts that share the next band as well stand side by side.  Large buckets are
-    dealt into parts of about PART texts, anew for each attempt, so no task sorts a
-    whole one.  Small buckets are complete after the first attempt.
+    A bucket is sorted twice: by the next band, which puts texts that share it side
+    by side, and by size.  Large buckets are dealt into parts of about PART texts,
+    anew for each attempt, so no task sorts a whole one.  Small buckets are complete
+    after the first attempt.
     """
     labelled = members.where(F.lit(attempt == 0) | (F.col("n") > NEIGHBOURS + 1)).join(
         labels, F.col("first") == F.col("node"), "left").select(
-        "first", "band", "hash", "next_hash", F.coalesce("label", "first").alias("label"),
+        "first", "size", "band", "hash", "next_hash", F.coalesce("label", "first").alias("label"),
         F.pmod(F.xxhash64("first", F.lit(attempt)), F.ceil(F.col("n") / PART)).alias("part"))
-    in_part = Window.partitionBy("band", "hash", "part").orderBy(
-        "next_hash", F.xxhash64("first", "band", F.lit(attempt)), "first")
-    here = F.struct("first", "label")
-    return labelled.select(
-        "first", "label", F.array(*[F.lag(here, k).over(in_part) for k in range(1, NEIGHBOURS + 1)]).alias("others"),
-    ).withColumn("other", F.explode("others")).where("label != other.label").select(
+    in_part = Window.partitionBy("band", "hash", "part")
+    here = F.struct("first", "size", "label")
+    mixed = F.xxhash64("first", "band", F.lit(attempt))
+    others = [F.lag(here, k).over(in_part.orderBy(order, mixed, "first"))
+              for order in ("next_hash", "size") for k in range(1, NEIGHBOURS + 1)]
+    return labelled.select("first", "size", "label", F.array(*others).alias("others")).withColumn(
+        "other", F.explode("others")).where(
+        (F.col("label") != F.col("other.label")) & _similar_in_size("size", "other.size")).select(
         F.greatest("first", "other.first").alias("a"), F.least("first", "other.first").alias("b")).distinct()
 
 
