@@ -2,7 +2,8 @@
 
 Equal lines are grouped first.  Distinct lines get MinHash signatures of their
 character shingles.  Lines that share a band are candidates, and the exact Jaccard
-similarity of their shingle sets decides.  Confirmed links are united across the
+similarity of their shingle sets decides.  No two candidates of different
+components are left uncompared.  Confirmed links are united across the
 cluster, and each component keeps its first line.
 """
 
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.hashing import BASES, mix, span_hashes
-from sitelens.operators.graph import connected_components
+from sitelens.llm.buckets import classes, first_pairs, shared_buckets
+from sitelens.llm.hashing import BASES, mix, span_hashes, window_hashes
 from sitelens.session import materialize
 
 SHINGLE = 8
@@ -43,6 +44,12 @@ def line_bands(lines: list[str]) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def line_shingles(line: str) -> np.ndarray:
+    """Hashes of the distinct shingles of one line."""
+    chars = np.frombuffer(line.strip().encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    return np.unique(window_hashes(mix(chars), SHINGLE))
+
+
 def similarity(a: str, b: str) -> float:
     """Jaccard similarity of the sets of character shingles."""
     one, other = ({text.strip()[i:i + SHINGLE] for i in range(len(text.strip()) - SHINGLE + 1)}
@@ -99,10 +106,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"), F.first("bands").alias("bands")
     ).withColumn("id", F.xxhash64("content")), "lines", release=True)
     # Hashes of different bands never meet, so the band itself isn't needed.
-    banded = distinct.select("id", F.explode("bands").alias("hash"))
-    firsts = banded.groupBy("hash").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
-    pairs = materialize(banded.join(firsts.drop("last"), "hash").where("id != b").select(
-        F.col("id").alias("a"), "b").distinct(), "line-pairs", release=True)
+    members = shared_buckets(distinct.select("id", F.explode("bands").alias("hash"))).withColumn("size", F.lit(1))
+    pairs = materialize(first_pairs(members, SIMILARITY), "line-pairs", release=True)
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = materialize(_texts(docs, distinct.select("id", "at").join(wanted, "id")), "line-texts", release=True)
 
@@ -110,12 +115,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    links = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
-        alike("text_a", "text_b") >= SIMILARITY)
-    both = materialize(links.select(F.explode(F.array(
-        F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
-        F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("x")).select("x.*"), "line-links")
-    labels = connected_components(both.select(F.col("src").alias("node")).distinct(), both)
+    links = materialize(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
+        alike("text_a", "text_b") >= SIMILARITY).select("a", "b"), "line-links")
+    # Shared shingles alone decide, so there is nothing further to confirm.
+    labels = classes(members, links, texts, SIMILARITY, line_shingles, lambda a, b: True)
     alike_lines = distinct.select("id", "at").join(labels, F.col("id") == F.col("node"))
     first_of = alike_lines.groupBy("label").agg(F.min("at").alias("stays"))
     first_lines = alike_lines.join(first_of, "label").select("id", "stays")

@@ -129,6 +129,26 @@ def test_similar_lines_stay_once(spark):
     assert got == {1: (f"first\n{line}\n\nsame", 0), 2: ("other words here", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
 
 
+def test_families_of_lines_match_all_candidates(spark):
+    """Variants of one template in which many lines, the one with the smallest hash too, are unlike most others."""
+    rng = random.Random(4)
+    base = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)).strip()
+    family = []
+    for _ in range(60):
+        one = list(base)
+        for at in rng.sample(range(10, 390), rng.randint(2, 7)):
+            one[at] = rng.choice("0123456789")
+        family.append("".join(one))
+    bands = lines.line_bands(family)
+    label = list(range(len(family)))
+    for a, b in combinations(range(len(family)), 2):
+        if (bands[a] == bands[b]).any() and lines.similarity(family[a], family[b]) >= lines.SIMILARITY:
+            label = [label[a] if k == label[b] else k for k in label]
+    docs = spark.createDataFrame(list(enumerate(family)), "doc_id long, text string")
+    got = {r.doc_id for r in lines.repeated_lines(docs).collect()}
+    assert got == {i for i, k in enumerate(label) if label.index(k) != i}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for run in (phrases.drop_repeated_phrases, passages.drop_repeated_passages, lines.drop_repeated_lines,
