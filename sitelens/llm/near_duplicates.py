@@ -14,20 +14,17 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.buckets import classes, first_pairs, shared_buckets
 from sitelens.llm.hashing import BASES, mix, numbered, window_hashes, words_of
-from sitelens.operators.graph import connected_components
 from sitelens.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 2
 SKETCHES = BANDS * ROWS
-NEIGHBOURS = 4
-# Texts of a large bucket that one window sorts, on average.
-PART = 1000
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(BASES[0])) | np.uint64(1)
 
 
@@ -123,80 +120,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     further.  Null texts and texts without words are alone in their class.  Rows
     without ``doc_id`` give no row; repeated ids give one.
 
-    Within a bucket of candidates each text is compared with the bucket's hub: the
-    text that shares most buckets with others, so usually the one its copies were
-    made from.  In buckets that still hold several classes, each text is then
-    compared with NEIGHBOURS others in each of two orders.  That is every pair in buckets of up to
-    NEIGHBOURS + 1 texts.  Larger ones are dealt and tried again for as long as that
-    joins classes, so pairs grow with the number of documents, not with its
-    square.
+    Two candidates are compared unless they are already in one class, so no link
+    between classes is left out, however large a bucket is.
     """
     sketched = materialize(_sketch(docs), "sketches")
     firsts = materialize(sketched.groupBy("content").agg(
         F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands")), "contents")
-    members = firsts.select("first", "size", F.posexplode("bands").alias("band", "hash"), "bands").select(
-        "first", "size", "band", "hash", F.get("bands", (F.col("band") + 1) % BANDS).alias("next_hash"))
-    sizes = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(sizes, ["band", "hash"]), "buckets")
-    shared = members.groupBy("first").agg(F.sum("n").alias("shared"))
-    hubs = members.join(shared, "first").groupBy("band", "hash").agg(
-        F.max(F.struct("shared", -F.col("first"), "first", "size")).alias("hub"))
-    stars = materialize(members.join(hubs, ["band", "hash"]).where(
-        (F.col("first") != F.col("hub.first")) & _similar_in_size("size", "hub.size")).select(
-        F.col("first").alias("a"), F.col("hub.first").alias("b")).distinct(), "stars")
-    tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = materialize(_confirmed(stars, docs), "links", release=True)
-    labels = _labels(links)
-
-    attempt = 0
-    while True:
-        near = _neighbours(members, labels, attempt).join(tried, ["a", "b"], "left_anti")
-        more = materialize(_confirmed(near, docs), "links", release=True)
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        labels = _labels(links)
-        attempt += 1
-
-    classes = sketched.join(firsts.select("content", "first"), "content").join(
+    members = shared_buckets(firsts.select(F.col("first").alias("id"), "size", F.posexplode("bands").alias(
+        "band", "sketch")).select("id", "size", F.xxhash64("band", "sketch").alias("hash")))
+    pairs = materialize(first_pairs(members, SIMILARITY), "pairs")
+    links = materialize(_confirmed(pairs, docs), "links", release=True)
+    labels = classes(members, links, docs.select(F.col("doc_id").cast("long").alias("id"), "text"), SIMILARITY,
+                     shingles, lambda a, b: aligned_similarity(a, b) > 0)
+    found = sketched.join(firsts.select("content", "first"), "content").join(
         labels, F.col("first") == F.col("node"), "left").groupBy("doc_id").agg(
         F.min(F.coalesce("label", "first")).alias("class_id"))
     every = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    return every.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-
-
-def _similar_in_size(a: str, b: str) -> Column:
-    """Whether texts of so many shingles can reach SIMILARITY at all."""
-    return F.least(a, b) / F.greatest(a, b) >= SIMILARITY
-
-
-def _neighbours(members: DataFrame, labels: DataFrame, attempt: int) -> DataFrame:
-    """Pairs ``(a, b)`` of texts in unlike classes that stand near each other in a bucket.
-
-    A bucket is sorted twice: by the next band, which puts texts that share it side
-    by side, and by size.  Large buckets are dealt into parts of about PART texts,
-    anew for each attempt, so no task sorts a whole one.  Small buckets are complete
-    after the first attempt.
-    """
-    labelled = members.where(F.lit(attempt == 0) | (F.col("n") > NEIGHBOURS + 1)).join(
-        labels, F.col("first") == F.col("node"), "left").select(
-        "first", "size", "band", "hash", "next_hash", F.coalesce("label", "first").alias("label"),
-        F.pmod(F.xxhash64("first", F.lit(attempt)), F.ceil(F.col("n") / PART)).alias("part"))
-    in_part = Window.partitionBy("band", "hash", "part")
-    here = F.struct("first", "size", "label")
-    mixed = F.xxhash64("first", "band", F.lit(attempt))
-    others = [F.lag(here, k).over(in_part.orderBy(order, mixed, "first"))
-              for order in ("next_hash", "size") for k in range(1, NEIGHBOURS + 1)]
-    return labelled.select("first", "size", "label", F.array(*others).alias("others")).withColumn(
-        "other", F.explode("others")).where(
-        (F.col("label") != F.col("other.label")) & _similar_in_size("size", "other.size")).select(
-        F.greatest("first", "other.first").alias("a"), F.least("first", "other.first").alias("b")).distinct()
-
-
-def _labels(links: DataFrame) -> DataFrame:
-    """``(node, label)`` of documents in at least one link."""
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))
-    return connected_components(both.select(F.col("src").alias("node")).distinct(), both)
+    return every.join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

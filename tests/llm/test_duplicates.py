@@ -120,6 +120,24 @@ def test_copies_that_only_resemble_their_original_are_one_class(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_few_like_pairs_in_a_large_family_are_found(spark):
+    """Variants of one text are alike only if changed in the same six places; six pairs among 900 are."""
+    rng = random.Random(6)
+    places = [sorted(x) for x in {frozenset(rng.sample(range(10, 290, 7), 6)) for _ in range(894)}]
+    family = []
+    for copy, changed in enumerate(places + places[:6]):
+        one = [f"w{i}" for i in range(300)]
+        for at in changed:
+            one[at] = f"copy{copy}x{at}"
+        family.append(" ".join(one))
+    keys = [near_duplicates.shingles(text) for text in family]
+    assert near_duplicates.aligned_similarity(keys[0], keys[len(places)]) > 0
+    assert not any(near_duplicates.aligned_similarity(keys[0], key) for key in keys[1:len(places)])
+    docs = spark.createDataFrame(list(enumerate(family)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert {a: b for a, b in got.items() if a != b} == {len(places) + i: i for i in range(6)}
+
+
 def test_similar_lines_stay_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank today"
     docs = spark.createDataFrame(
