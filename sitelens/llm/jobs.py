@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import decontaminate, html_text, lines, near_duplicates, packing, passages, phrases, quality, token_files
+from sitelens.llm import (
+    clustering,
+    decontaminate,
+    html_text,
+    lines,
+    near_duplicates,
+    neighbours,
+    packing,
+    passages,
+    phrases,
+    quality,
+    token_files,
+)
 from sitelens.llm.tokens import read_tokenizer
 from sitelens.session import scratch_path
 
@@ -70,3 +82,14 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Bytes each document loses to earlier ones, and a checksum of the bytes it keeps."""
     return passages.drop_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    vectors = neighbours.usable_vectors(_table(spark, folder, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after three moves of 16 centroids."""
+    return clustering.k_means(clustering.integer_vectors(_table(spark, folder, "embeddings")))
