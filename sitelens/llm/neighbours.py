@@ -32,7 +32,7 @@ SHARD_ENTRIES = 40_000
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids linked to their nearest and to some random others."""
+    """Centroids, each linked to some others, and the places where a search starts."""
 
     centroids: np.ndarray
     squares: np.ndarray
@@ -40,12 +40,21 @@ class CentroidGraph:
     entries: np.ndarray
 
     @classmethod
-    def build(cls, centroids: np.ndarray, near: int = 16, far: int = 8) -> "CentroidGraph":
+    def build(cls, centroids: np.ndarray, near: int = 16, back: int = 8, far: int = 4) -> "CentroidGraph":
+        """Link each centroid to ``near`` ones, to up to ``back`` that it is near to, and to ``far`` random ones.
+
+        Without links back, nothing would lead to a few centroids close together but far from all others.
+        """
         n, rng = len(centroids), np.random.default_rng(1)
         near = min(near, n - 1)
-        nearest = [np.argpartition(_distances(block, centroids), near, axis=1)[:, :near + 1]
-                   for block in np.array_split(centroids, -(-n // 1024))]
-        links = np.concatenate([np.concatenate(nearest), rng.integers(0, n, (n, far))], axis=1)
+        nearest = np.concatenate([_distances(block, centroids).argpartition(near, axis=1)[:, :near + 1]
+                                  for block in np.array_split(centroids, -(-n // 1024))])
+        source, target = np.repeat(np.arange(n), near + 1), nearest.ravel()
+        order = np.lexsort((rng.random(len(source)), target))
+        source, target = source[order], target[order]
+        nth = np.arange(len(target)) - np.searchsorted(target, target)
+        links = np.concatenate([nearest, rng.integers(0, n, (n, back + far))], axis=1)
+        links[target[nth < back], near + 1 + nth[nth < back]] = source[nth < back]
         return cls(centroids, (centroids * centroids).sum(axis=1), links, rng.permutation(n)[:2 * isqrt(n) + 1])
 
     def nearest(self, points: np.ndarray, width: int, step: int = 4) -> tuple[np.ndarray, np.ndarray]:
@@ -326,7 +335,7 @@ def _answers(part: pa.RecordBatch, lists: dict, keep: int):
         names=["query_id", "vec_id", "score"])
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.98,
                        replicas: int = 3) -> DataFrame:
     """The ``k`` vectors found with the largest inner product for each query, its own ``vec_id`` left out.
 
