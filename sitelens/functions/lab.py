@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType, VariantType
 
 from sitelens.functions.catalog import AUDITS, CATEGORIES
 
@@ -51,20 +51,22 @@ def parse_report(report: Column | str, categories: list[str] | None = None,
     document as a variant, computed only when the pruned parse failed).
     """
     col = F.col(report) if isinstance(report, str) else report
-    # The parser ignores what follows a complete object.  Inside a wrapper, trailing
-    # text, a second object or a stray brace keeps the end mark from being read.
-    wrapped = F.concat(F.lit('{"r":'), col, F.lit(',"end":1}'))
-    schema = StructType([StructField("r", report_schema(categories, audits, all_audits), True),
+    # The parser ignores what follows a complete object.  As the only element of a list
+    # before an end mark, a report with anything after it is found out: trailing text or a
+    # stray brace hides the mark, and further fields or objects make more elements.
+    wrapped = F.concat(F.lit('{"r":['), col, F.lit('],"end":1}'))
+    schema = StructType([StructField("r", ArrayType(report_schema(categories, audits, all_audits), True), True),
                          StructField("end", IntegerType(), True), StructField(CORRUPT, StringType(), True)])
     outer = F.from_json(wrapped, schema, {
         "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    fast = outer.getField("r")
-    fast_ok = F.coalesce(fast.isNotNull() & outer.getField(CORRUPT).isNull() & (outer.getField("end") == 1),
-                         F.lit(False))
+    fast = F.get(outer.getField("r"), 0)
+    fast_ok = F.coalesce(fast.isNotNull() & outer.getField(CORRUPT).isNull() & (outer.getField("end") == 1)
+                         & (F.size(outer.getField("r")) == 1), F.lit(False))
     document = F.try_parse_json(wrapped)
-    whole = F.when(~fast_ok & (F.try_variant_get(document, "$.end", "int") == 1),
-                   F.try_variant_get(document, "$.r", "variant"))
+    elements = F.try_variant_get(document, "$.r", "array<variant>")
+    whole = F.when(~fast_ok & (F.try_variant_get(document, "$.end", "int") == 1) & (F.size(elements) == 1),
+                   F.get(elements, 0))
     return F.struct(fast.alias("fast"), fast_ok.alias("fast_ok"), whole.alias("whole"))
 
 

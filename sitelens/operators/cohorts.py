@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.catalog import BASE_COHORT
@@ -27,6 +27,7 @@ from sitelens.functions.naming import checked_cohort_names, cohort_name_col
 from sitelens.functions.urls import strip_trailing_slashes
 from sitelens.session import materialize
 from sitelens.sources.periods import latest_crawl_date, latest_field_month
+from sitelens.sources.sinks import current_run, new_run_id, publish
 from sitelens.sources.tables import Sources
 
 # Broadcast a cohort only when its measured size stays under this many bytes.
@@ -186,6 +187,16 @@ def measure_cohort_set(members: DataFrame, names: list[str],
     return CohortSet(stored, names, n, b, max_broadcast_bytes, base)
 
 
+def stored_cohort(spark: SparkSession, path: str, build: Callable[[], Cohort]) -> Cohort:
+    """The cohort kept under ``path``; built and kept there first if none was completed."""
+    kept = current_run(spark, path)
+    if kept is None:
+        kept = new_run_id()
+        build().origins.write.parquet(f"{path}/{kept}")
+        publish(spark, path, kept)
+    return measure_cohort(spark.read.schema("origin string").parquet(f"{path}/{kept}"))
+
+
 def restrict(fact: DataFrame, key: Column, cohort: Cohort,
              prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep fact rows whose ``key`` equals a cohort origin; adds ``match_origin``.

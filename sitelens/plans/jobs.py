@@ -453,49 +453,67 @@ def ingest_response_bodies(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 # -- streaming ---------------------------------------------------------------------------
+#
+# Each job keeps its progress and result under ``state_dir`` (a fresh folder under the
+# checkpoint folder by default).  Called again with the same folder, it goes on where it
+# stopped and takes only what has arrived since.
 
-def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
-    root = scratch_path(spark, name)
+def _stream_paths(spark: SparkSession, name: str, state_dir: str | None) -> StreamPaths:
+    root = (state_dir or scratch_path(spark, name)).rstrip("/")
     return StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
-def stream_ingest_lighthouse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the lab reports of ``base_dir`` into a fresh score table and return it."""
-    return sj.run_ingest_lighthouse(spark, base_dir, _stream_paths(spark, "stream-lighthouse"),
-                                    "lighthouse.parquet")
+def _stream_cohort(spark: SparkSession, base_dir: str, country: str, paths: StreamPaths) -> co.Cohort:
+    """The base cohort as it was when the stream first ran, so that all its counts share one cohort."""
+    return co.stored_cohort(spark, f"{paths.checkpoint}/cohort", lambda: _base(_sources(spark, base_dir), country))
+
 
+def stream_ingest_lighthouse(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the lab reports of ``base_dir`` into the score table and return it."""
+    return sj.run_ingest_lighthouse(spark, base_dir, _stream_paths(spark, "stream-lighthouse", state_dir),
+                                    "lighthouse*.parquet")
 
-def stream_audit_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+
+def stream_audit_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                        state_dir: str | None = None) -> DataFrame:
     """Streamed per-crawl audit pass counts of the base cohort, leaving out late reports."""
-    src = _sources(spark, base_dir)
-    return sj.run_audit_counts(spark, base_dir, _base(src, country),
-                               _stream_paths(spark, "stream-audits"), "lighthouse.parquet")
+    paths = _stream_paths(spark, "stream-audits", state_dir)
+    return sj.run_audit_counts(spark, base_dir, _stream_cohort(spark, base_dir, country, paths), paths,
+                               "lighthouse*.parquet")
 
 
-def stream_efconn_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def stream_efconn_counts(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                         state_dir: str | None = None) -> DataFrame:
     """Streamed monthly connection-type counts of the base cohort."""
-    src = _sources(spark, base_dir)
-    return sj.run_efconn_counts(spark, base_dir, _base(src, country), country,
-                                _stream_paths(spark, "stream-efconn"), "field_visits.parquet")
+    paths = _stream_paths(spark, "stream-efconn", state_dir)
+    return sj.run_efconn_counts(spark, base_dir, _stream_cohort(spark, base_dir, country, paths), country, paths,
+                                "field_visits*.parquet")
 
 
-def stream_api_adoption(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def stream_api_adoption(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                        state_dir: str | None = None) -> DataFrame:
     """Streamed web-API pattern counts per crawl and client, leaving out late responses."""
-    src = _sources(spark, base_dir)
-    return sj.run_api_adoption(spark, base_dir, _base(src, country),
-                               _stream_paths(spark, "stream-api"), "response_bodies.parquet")
+    paths = _stream_paths(spark, "stream-api", state_dir)
+    return sj.run_api_adoption(spark, base_dir, _stream_cohort(spark, base_dir, country, paths), paths,
+                               "response_bodies*.parquet")
 
 
-def stream_technology_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_technology_dedup(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streamed technology detections kept once per distinct row."""
-    return sj.run_technology_dedup(spark, base_dir, _stream_paths(spark, "stream-tech"),
-                                   "technologies.parquet")
+    return sj.run_technology_dedup(spark, base_dir, _stream_paths(spark, "stream-tech", state_dir),
+                                   "technologies*.parquet")
 
 
-def stream_crawl_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_crawl_daily(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streamed daily crawled pages and bytes per client by crawl time."""
-    return sj.run_crawl_daily(spark, base_dir, _stream_paths(spark, "stream-daily"),
-                              "summary_pages.parquet")
+    return sj.run_crawl_daily(spark, base_dir, _stream_paths(spark, "stream-daily", state_dir),
+                              "summary_pages*.parquet")
+
+
+def stream_page_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streamed pairs of a lab report and the weight of the page it describes."""
+    return sj.run_page_profiles(spark, base_dir, base_dir, _stream_paths(spark, "stream-profiles", state_dir),
+                                "lighthouse*.parquet", "summary_pages*.parquet")
 
 
 # -- learning ------------------------------------------------------------------------------

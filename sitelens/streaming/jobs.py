@@ -15,6 +15,7 @@ result as a batch DataFrame.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,15 @@ SCORES_SCHEMA = (
     "passed_audits array<string>, crawl_date string, client string")
 
 
+PROFILES_SCHEMA = (
+    "crawl_date string, client string, url string, pageid long, fetched_at timestamp, "
+    "performance double, weight_kib double")
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# A lab report describes a page crawled at most this many days before or after it.
+PAIR_WITHIN_DAYS = 30
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job keeps its progress and writes its result."""
@@ -74,6 +84,20 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Let queries started inside keep their state in RocksDB, which may outgrow memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _replace_each_batch(path: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -114,10 +138,11 @@ def run_ingest_lighthouse(spark: SparkSession, folder: str, paths: StreamPaths,
 def start_technology_dedup(stream: DataFrame, paths: StreamPaths) -> StreamingQuery:
     """Append each distinct detection row once; later repeats add nothing."""
     cols = ["crawl_date", "client", "url", "category", "app", "info"]
-    return (stream.select(*cols).dropDuplicates(cols).writeStream.format("parquet")
-            .partitionBy("crawl_date", "client")
-            .option("checkpointLocation", f"{paths.checkpoint}/dedup")
-            .option("path", paths.output).trigger(availableNow=True).start())
+    with _state_on_disk(stream.sparkSession):
+        return (stream.select(*cols).dropDuplicates(cols).writeStream.format("parquet")
+                .partitionBy("crawl_date", "client")
+                .option("checkpointLocation", f"{paths.checkpoint}/dedup")
+                .option("path", paths.output).trigger(availableNow=True).start())
 
 
 def run_technology_dedup(spark: SparkSession, folder: str, paths: StreamPaths,
@@ -127,6 +152,41 @@ def run_technology_dedup(spark: SparkSession, folder: str, paths: StreamPaths,
         "crawl_date", "client", "url", "category", "app", "info")
 
 
+def start_page_profiles(reports: DataFrame, pages: DataFrame, paths: StreamPaths,
+                        disorder: str = "30 days") -> StreamingQuery:
+    """Pair each lab report with the pages of its crawl, client and url fetched within 30 days of it.
+
+    Either side may arrive first.  Rows wait for partners in narrow form, without the report's
+    text, and are forgotten once both streams are past their 30 days.  ``disorder`` is how far
+    behind the newest row of its stream a row may still arrive: older ones are left out.
+    Repeated reports and retried pages each form their own pairs.
+    """
+    score = lab.category_score(lab.parse_report("report", categories=["performance"]), "performance")
+    reports = reports.where(F.col("url").isNotNull()).select(
+        "crawl_date", "client", "url", "fetched_at", lab.hundredfold(score).alias("performance")
+    ).withWatermark("fetched_at", disorder)
+    pages = pages.select(
+        F.col("crawl_date").alias("_crawl"), F.col("client").alias("_client"), F.col("url").alias("_url"), "pageid",
+        "started_at", (F.col("bytesTotal") / F.lit(1024.0)).alias("weight_kib")).withWatermark("started_at", disorder)
+    within = F.expr(f"INTERVAL {PAIR_WITHIN_DAYS} DAYS")
+    pairs = reports.join(pages, (
+        (F.col("crawl_date") == F.col("_crawl")) & (F.col("client") == F.col("_client")) & (F.col("url") == F.col("_url"))
+        & (F.col("started_at") >= F.col("fetched_at") - within) & (F.col("started_at") <= F.col("fetched_at") + within)))
+    with _state_on_disk(reports.sparkSession):
+        return (pairs.select("crawl_date", "client", "url", "pageid", "fetched_at", "performance", "weight_kib")
+                .writeStream.format("parquet").partitionBy("crawl_date", "client")
+                .option("checkpointLocation", f"{paths.checkpoint}/profiles")
+                .option("path", paths.output).trigger(availableNow=True).start())
+
+
+def run_page_profiles(spark: SparkSession, reports_folder: str, pages_folder: str, paths: StreamPaths,
+                      reports_file: str | None = None, pages_file: str | None = None,
+                      disorder: str = "30 days") -> DataFrame:
+    _drain(start_page_profiles(read_stream(spark, reports_folder, "lighthouse", reports_file),
+                               read_stream(spark, pages_folder, "summary_pages", pages_file), paths, disorder))
+    return spark.read.schema(PROFILES_SCHEMA).parquet(paths.output)
+
+
 # -- running counts ----------------------------------------------------------------------
 
 def start_audit_counts(stream: DataFrame, cohort: Cohort, paths: StreamPaths) -> StreamingQuery:

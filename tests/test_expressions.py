@@ -73,7 +73,8 @@ def test_home_page_key_equals_the_concatenation_rule(spark):
 
 def test_malformed_reports_are_rejected(spark):
     good = '{"categories":{"seo":{"score":0.123456789123}}}'
-    bad = [good + " xyz", good + "{", good + "}", good + good, good.replace('"', "'"), good.replace("0.123456789123", "NaN")]
+    bad = [good + " xyz", good + "{", good + "}", good + good, good + "," + good, good + ',"x":1', good + ",1", good + "]",
+           '{},"r":[' + good, good[:-1], "[" + good + "]", "", good.replace('"', "'"), good.replace("0.123456789123", "NaN")]
     rows = spark.createDataFrame([(i, text) for i, text in enumerate([good, *bad])], "i int, report string")
     parsed = lab.parse_report("report", categories=["seo"])
     got = {r.i: (r.ok, r.score) for r in rows.select(
