@@ -67,7 +67,8 @@ def parse_report(report: Column | str, categories: list[str] | None = None,
     elements = F.try_variant_get(document, "$.r", "array<variant>")
     whole = F.when(~fast_ok & (F.try_variant_get(document, "$.end", "int") == 1) & (F.size(elements) == 1),
                    F.get(elements, 0))
-    return F.struct(fast.alias("fast"), fast_ok.alias("fast_ok"), whole.alias("whole"))
+    # A plain struct would be copied, parser and all, into every expression that reads a part of it.
+    return F.when(col.isNotNull(), F.struct(fast.alias("fast"), fast_ok.alias("fast_ok"), whole.alias("whole")))
 
 
 def category_paths() -> list[str]:

@@ -117,6 +117,16 @@ def technology_origins(base: DataFrame, technologies: DataFrame, crawl_date: str
             .distinct())
 
 
+def cohorts_of_all_countries(sources: Sources, technologies_wanted: list[str]) -> DataFrame:
+    """``(country, cohort, origin)``: the base and technology cohorts of every country with field data."""
+    checked_cohort_names(technologies_wanted)
+    base = local_origins_all_countries(sources.field_visits, sources.country_summary).select("country", "origin")
+    hits = technology_matches(sources.technologies, latest_crawl_date(sources.lighthouse), technologies_wanted)
+    by_technology = base.join(hits.distinct().withColumnRenamed(MATCH, "origin"), "origin").select(
+        "country", cohort_name_col("app").alias("cohort"), "origin")
+    return base.select("country", F.lit(BASE_COHORT).alias("cohort"), "origin").unionByName(by_technology)
+
+
 # ---------------------------------------------------------------------------
 # Measured cohorts and restriction
 # ---------------------------------------------------------------------------
@@ -141,14 +151,18 @@ class Cohort:
 
 @dataclass(frozen=True)
 class CohortSet:
-    """Several cohorts of one country: ``members`` has ``(cohort, origin)``."""
+    """Several cohorts: ``members`` has the ``keys`` that name a cohort, and ``origin``.
+
+    ``names`` lists the keys' values of every cohort, also of those without members.
+    """
 
     members: DataFrame
-    names: list[str]
+    names: list[str] | list[tuple[str, ...]]
     size: int
     approx_bytes: int
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
     base_cohort: Cohort | None = None
+    keys: tuple[str, ...] = ("cohort",)
 
     @property
     def broadcastable(self) -> bool:
@@ -163,9 +177,9 @@ class CohortSet:
         return Cohort(origins, self.size, self.approx_bytes, self.max_broadcast_bytes)
 
 
-def _measure(df: DataFrame, text_cols: list[str]) -> tuple[DataFrame, int, int]:
-    """Store ``df``, then count the stored rows and text bytes."""
-    stored = materialize(df, "cohort")
+def _measure(df: DataFrame, text_cols: list[str], is_stored: bool = False) -> tuple[DataFrame, int, int]:
+    """Store ``df`` unless it reads a stored table, then count the stored rows and text bytes."""
+    stored = df if is_stored else materialize(df, "cohort")
     size_expr = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in text_cols), F.lit(0))
     row = stored.agg(F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(size_expr), F.lit(0)).alias("b")).first()
@@ -180,11 +194,13 @@ def measure_cohort(origins: DataFrame,
     return Cohort(stored, n, b, max_broadcast_bytes)
 
 
-def measure_cohort_set(members: DataFrame, names: list[str],
+def measure_cohort_set(members: DataFrame, names: list[str] | list[tuple[str, ...]],
                        max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-                       base: Cohort | None = None) -> CohortSet:
-    stored, n, b = _measure(members.select("cohort", "origin"), ["cohort", "origin"])
-    return CohortSet(stored, names, n, b, max_broadcast_bytes, base)
+                       base: Cohort | None = None, keys: tuple[str, ...] = ("cohort",),
+                       is_stored: bool = False) -> CohortSet:
+    columns = [*keys, "origin"]
+    stored, n, b = _measure(members.select(*columns), columns, is_stored)
+    return CohortSet(stored, names, n, b, max_broadcast_bytes, base, keys)
 
 
 def stored_cohort(spark: SparkSession, path: str, build: Callable[[], Cohort]) -> Cohort:
@@ -214,8 +230,8 @@ def restrict(fact: DataFrame, key: Column, cohort: Cohort,
 
 
 def fan_out(rows: DataFrame, cohorts: CohortSet) -> DataFrame:
-    """Attach ``cohort`` to rows carrying ``match_origin``, one copy per cohort."""
-    members = cohorts.members.select("cohort", F.col("origin").alias(MATCH))
+    """Attach the cohort's keys to rows carrying ``match_origin``, one copy per cohort."""
+    members = cohorts.members.select(*cohorts.keys, F.col("origin").alias(MATCH))
     if cohorts.broadcastable:
         members = F.broadcast(members)
     return rows.join(members, MATCH)

@@ -3,8 +3,11 @@
 Every report takes the sources and a target, which is either one measured
 :class:`Cohort` or a :class:`CohortSet`.  With a set, rows are first restricted
 to the base cohort (every technology cohort is a subset of it), narrowed to the
-report's measures, and only then fanned out to the cohorts; the result gains a
-leading ``cohort`` column.  So one scan serves all cohorts.
+report's measures, and only then fanned out to the cohorts; the result gains the
+columns that name a cohort in front.  So one scan serves all cohorts.
+
+Reports over the same crawl table can also share one scan and one parse:
+:func:`lab_rows` and :func:`home_pages` store what they need of it, to be passed as ``stored``.
 
 Counting reports pre-aggregate per matched origin before any shuffle, so a hot
 origin (a national portal) never becomes one huge partition.
@@ -28,7 +31,7 @@ from sitelens.functions.catalog import (
     API_PATTERNS,
 )
 from sitelens.functions.patterns import pattern_flags
-from sitelens.functions.urls import origin_of_home_page, strip_trailing_slashes
+from sitelens.functions.urls import home_page_of, origin_of_home_page, strip_trailing_slashes
 from sitelens.operators.cohorts import MATCH, Cohort, CohortSet, fan_out, restrict
 from sitelens.operators.quantiles import approx_ranks, exact_ranks, fraction
 from sitelens.session import materialize
@@ -41,10 +44,18 @@ Target = Union[Cohort, CohortSet]
 def _select(fact: DataFrame, key: Column, target: Target,
             prepare: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, list[str]]:
     """Restrict ``fact`` to the target; returns rows and the cohort grouping keys."""
+    return _spread(restrict(fact, key, _base(target), prepare), target)
+
+
+def _base(target: Target) -> Cohort:
+    return target.base() if isinstance(target, CohortSet) else target
+
+
+def _spread(rows: DataFrame, target: Target) -> tuple[DataFrame, list[str]]:
+    """Rows of the base cohort dealt to the target's cohorts; returns them and the cohort grouping keys."""
     if isinstance(target, CohortSet):
-        rows = restrict(fact, key, target.base(), prepare)
-        return fan_out(rows, target), ["cohort"]
-    return restrict(fact, key, target, prepare), []
+        return fan_out(rows, target), list(target.keys)
+    return rows, []
 
 
 def with_all_cohorts(result: DataFrame, target: Target, keys: list[str],
@@ -52,8 +63,9 @@ def with_all_cohorts(result: DataFrame, target: Target, keys: list[str],
     """For reports without a grouping key: keep every configured cohort, even empty ones."""
     if not keys:
         return result
-    names = spark.createDataFrame([(n,) for n in target.names], "cohort string")
-    return names.join(result, "cohort", "left")
+    names = spark.createDataFrame([n if isinstance(n, tuple) else (n,) for n in target.names],
+                                  ", ".join(f"{key} string" for key in keys))
+    return names.join(result, keys, "left")
 
 
 def resource_bytes(columns: list[str]) -> Column:
@@ -67,27 +79,50 @@ def resource_bytes(columns: list[str]) -> Column:
 # Lab reports
 # ---------------------------------------------------------------------------
 
-def _category_rows(sources: Sources, target: Target, crawl_filter: Column):
+def _scores(parsed: Column) -> list[Column]:
+    return [lab.complete(parsed).alias("complete"),
+            *[lab.hundredfold(lab.category_score(parsed, cid)).alias(label) for cid, label in CATEGORIES]]
+
+
+def lab_rows(sources: Sources, target: Target) -> DataFrame:
+    """What the two lab reports need of ``lighthouse``, stored after one scan and one parse.
+
+    Mobile rows of the target's origins, slashes stripped, from first-of-month crawls and the
+    newest one.  Only ``home`` rows are exact home pages; ``newest`` marks the newest crawl.
+    """
+    newest = latest_date(sources.lighthouse, "mobile")
+    lh = sources.lighthouse.where((F.col("client") == "mobile") & (first_of_month() | (F.col("crawl_date") == newest)))
+
+    def prepare(d: DataFrame) -> DataFrame:
+        parsed = lab.parse_report("report", categories=lab.category_paths(), audits=lab.audit_paths())
+        p = d.select(MATCH, "crawl_date", (F.col("url") == home_page_of(MATCH)).alias("home"),
+                     (F.col("crawl_date") == newest).alias("newest"), "fetched_at", parsed.alias("_p"))
+        return p.select(MATCH, "crawl_date", "home", "newest", "fetched_at", *_scores(F.col("_p")),
+                        *[lab.passes(lab.audit_score(F.col("_p"), aid)).alias(label) for aid, label in AUDITS])
+
+    return materialize(restrict(lh, strip_trailing_slashes("url"), _base(target), prepare), "lab-rows")
+
+
+def _category_rows(sources: Sources, target: Target, crawl_filter: Column, stored: DataFrame | None):
+    if stored is not None:
+        return _spread(stored.where(F.col("home") & crawl_filter), target)
     lh = sources.lighthouse.where((F.col("client") == "mobile") & crawl_filter)
-    cats = lab.category_paths()
 
     def prepare(d: DataFrame) -> DataFrame:
-        parsed = lab.parse_report("report", categories=cats)
-        p = d.select(MATCH, "crawl_date", parsed.alias("_p"))
-        return p.select(MATCH, "crawl_date", lab.complete(F.col("_p")).alias("complete"),
-                        *[lab.hundredfold(lab.category_score(F.col("_p"), cid)).alias(label)
-                          for cid, label in CATEGORIES])
+        parsed = lab.parse_report("report", categories=lab.category_paths())
+        return d.select(MATCH, "crawl_date", parsed.alias("_p")).select(MATCH, "crawl_date", *_scores(F.col("_p")))
 
     return _select(lh, origin_of_home_page("url"), target, prepare)
 
 
-def lighthouse_monthly(sources: Sources, target: Target, exact: bool = False) -> DataFrame:
+def lighthouse_monthly(sources: Sources, target: Target, exact: bool = False,
+                       stored: DataFrame | None = None) -> DataFrame:
     """Monthly median (rank 0.49) of the five category scores times 100.
 
     Rows: mobile first-of-month crawls of the cohort's home pages; only
     complete reports count.  Columns ``month, category, score``.
     """
-    rows, keys = _category_rows(sources, target, first_of_month())
+    rows, keys = _category_rows(sources, target, first_of_month(), stored)
     rows = rows.withColumnRenamed("crawl_date", "month")
     labels = [label for _, label in CATEGORIES]
     if exact:
@@ -107,21 +142,25 @@ def lighthouse_monthly(sources: Sources, target: Target, exact: bool = False) ->
         *keys, "month", "category", F.col("score").cast("double").alias("score"))
 
 
-def lighthouse_audits(sources: Sources, target: Target, crawl_date: str | None = None) -> DataFrame:
+def lighthouse_audits(sources: Sources, target: Target, crawl_date: str | None = None,
+                      stored: DataFrame | None = None) -> DataFrame:
     """Pages of the newest mobile crawl passing each of the 33 audits; always 33 rows."""
-    crawl_date = crawl_date or latest_date(sources.lighthouse, "mobile")
-    lh = sources.lighthouse.where((F.col("client") == "mobile") & (F.col("crawl_date") == crawl_date))
-    audit_ids = lab.audit_paths()
+    labels = [label for _, label in AUDITS]
 
-    def prepare(d: DataFrame) -> DataFrame:
-        parsed = lab.parse_report("report", audits=audit_ids)
-        p = d.select(MATCH, parsed.alias("_p"))
-        p = p.select(MATCH, *[lab.passes(lab.audit_score(F.col("_p"), aid)).cast("long").alias(label)
-                              for aid, label in AUDITS])
-        return p.groupBy(MATCH).agg(*[F.sum(label).alias(label) for _, label in AUDITS])
+    def passed(flags: DataFrame) -> DataFrame:
+        return flags.groupBy(MATCH).agg(*[F.count_if(label).alias(label) for label in labels])
 
-    rows, keys = _select(lh, strip_trailing_slashes("url"), target, prepare)
-    labels = [label for _, label in AUDITS]
+    def prepare(d: DataFrame) -> DataFrame:
+        p = d.select(MATCH, lab.parse_report("report", audits=lab.audit_paths()).alias("_p"))
+        return passed(p.select(MATCH, *[lab.passes(lab.audit_score(F.col("_p"), aid)).alias(label)
+                                        for aid, label in AUDITS]))
+
+    if stored is not None:
+        rows, keys = _spread(passed(stored.where("newest")), target)
+    else:
+        crawl_date = crawl_date or latest_date(sources.lighthouse, "mobile")
+        lh = sources.lighthouse.where((F.col("client") == "mobile") & (F.col("crawl_date") == crawl_date))
+        rows, keys = _select(lh, strip_trailing_slashes("url"), target, prepare)
     wide = rows.groupBy(*keys).agg(*[F.sum(label).alias(label) for label in labels])
     wide = with_all_cohorts(wide, target, keys, sources.spark)
     long = wide.unpivot(keys, labels, "audit", "count")
@@ -155,20 +194,27 @@ def fcp_monthly(sources: Sources, target: Target, metric: str = "fcp") -> DataFr
         *keys, "month", metric, F.col("pct").cast("double").alias("pct"))
 
 
-def _named_counts(sources: Sources, target: Target, country: str, struct_col: str) -> DataFrame:
-    fv = sources.field_visits.where(F.col("country") == F.lit(country)).select(
-        "yyyymm", "origin", F.col(struct_col).getField("name").alias("name"))
+def _named_counts(sources: Sources, target: Target, country: str | None, struct_col: str) -> DataFrame:
+    name = F.col(struct_col).getField("name").alias("name")
+    fv = sources.field_visits.select(F.col("country").alias("seen_in"), "yyyymm", "origin", name)
+    if country is not None:
+        fv = fv.where(F.col("seen_in") == F.lit(country))
 
     def prepare(d: DataFrame) -> DataFrame:
-        return d.groupBy(MATCH, "yyyymm", "name").agg(F.count("name").alias("counts"))
+        return d.groupBy(MATCH, "seen_in", "yyyymm", "name").agg(F.count("name").alias("counts"))
 
     rows, keys = _select(fv, F.col("origin"), target, prepare)
+    if country is None:
+        rows = rows.where(F.col("seen_in") == F.col("country"))
     return rows.groupBy(*keys, "yyyymm", "name").agg(F.sum("counts").alias("counts")).select(
         *keys, F.col("yyyymm").alias("month"), "name", F.col("counts").cast("long").alias("counts"))
 
 
-def efconn_monthly(sources: Sources, target: Target, country: str) -> DataFrame:
-    """Monthly row counts per effective connection type; the null group counts 0."""
+def efconn_monthly(sources: Sources, target: Target, country: str | None) -> DataFrame:
+    """Monthly row counts per effective connection type; the null group counts 0.
+
+    Without a ``country``, each cohort counts the field rows of the country it is keyed by.
+    """
     return _named_counts(sources, target, country, "effective_connection_type")
 
 
@@ -181,18 +227,29 @@ def form_factor_monthly(sources: Sources, target: Target, country: str) -> DataF
 # Page weight reports
 # ---------------------------------------------------------------------------
 
-def _home_page_weights(sources: Sources, target: Target, crawl_filter: Column, columns: list[str]):
+def home_pages(sources: Sources, target: Target) -> DataFrame:
+    """The target's home pages in first-of-month mobile crawls with their bytes, stored after one scan."""
+    columns = sorted({"bytesTotal", *[c for _, group in RESOURCES for c in group]})
+    sp = sources.summary_pages.where((F.col("client") == "mobile") & first_of_month())
+    rows = restrict(sp.select("crawl_date", "url", *columns), origin_of_home_page("url"), _base(target))
+    return materialize(rows.drop("url"), "home-pages")
+
+
+def _home_page_weights(sources: Sources, target: Target, crawl_filter: Column, columns: list[str],
+                       stored: DataFrame | None = None):
+    if stored is not None:
+        return _spread(stored.where(crawl_filter).select(MATCH, "crawl_date", *columns), target)
     sp = sources.summary_pages.where((F.col("client") == "mobile") & first_of_month() & crawl_filter)
     sp = sp.select("crawl_date", "url", *columns)
     return _select(sp, origin_of_home_page("url"), target)
 
 
 def page_weight_monthly(sources: Sources, target: Target, year: int = 2019,
-                        exact: bool = False) -> DataFrame:
+                        exact: bool = False, stored: DataFrame | None = None) -> DataFrame:
     """Five percentiles of home-page weight in KiB per first-of-month mobile crawl of a year."""
     prefix = f"{year}_"
     rows, keys = _home_page_weights(sources, target, F.col("crawl_date").startswith(prefix),
-                                    ["bytesTotal"])
+                                    ["bytesTotal"], stored)
     rows = rows.select(*keys, F.substring("crawl_date", len(prefix) + 1, 100).alias("_d"),
                        (F.col("bytesTotal") / F.lit(1024.0)).alias("kib"))
     rows = rows.withColumn("month", F.concat(F.col("_d"), F.lit("_mobile"))).drop("_d")
@@ -213,10 +270,11 @@ def page_weight_by_technology(sources: Sources, target: Target) -> DataFrame:
     return pages.join(medians, keys).select(*keys, "pages", "weight")
 
 
-def page_weight_med_monthly(sources: Sources, target: Target, exact: bool = False) -> DataFrame:
+def page_weight_med_monthly(sources: Sources, target: Target, exact: bool = False,
+                            stored: DataFrame | None = None) -> DataFrame:
     """Monthly median KiB of six resource types per first-of-month mobile crawl."""
     cols = sorted({c for _, group in RESOURCES for c in group})
-    rows, keys = _home_page_weights(sources, target, F.lit(True), cols)
+    rows, keys = _home_page_weights(sources, target, F.lit(True), cols, stored)
     labels = [label for label, _ in RESOURCES]
     rows = rows.select(*keys, F.concat("crawl_date", F.lit("_mobile")).alias("month"),
                        *[(resource_bytes(group) / F.lit(1024.0)).alias(label)

@@ -68,22 +68,26 @@ SHAPES: dict[str, ReportShape] = {
 }
 
 
-def report_frames(sources: Sources, country: str, technologies: list[str] | None = None,
-                  year: int = 2019) -> dict[str, DataFrame]:
-    """Each of the six reports computed for every cohort at once (leading ``cohort`` column)."""
-    techs = technologies or DEFAULT_TECHNOLOGIES
-    plan = co.plan_cohorts(sources, country, techs)
-    target = plan.cohorts
+def frames_for(sources: Sources, target: co.CohortSet, country: str | None, year: int) -> dict[str, DataFrame]:
+    """The six reports for every cohort of ``target``; each crawl table is scanned and parsed once."""
+    lab_rows, pages = rp.lab_rows(sources, target), rp.home_pages(sources, target)
     return {
-        "lighthouse_monthly": rp.lighthouse_monthly(sources, target),
+        "lighthouse_monthly": rp.lighthouse_monthly(sources, target, stored=lab_rows),
         "efconn_monthly": rp.efconn_monthly(sources, target, country),
         "fcp_monthly": rp.fcp_monthly(sources, target),
-        "page_weight_monthly": rp.page_weight_monthly(sources, target, year),
-        "page_weight_med_monthly": rp.page_weight_med_monthly(sources, target),
-        "lighthouse_audits": rp.lighthouse_audits(sources, target),
+        "page_weight_monthly": rp.page_weight_monthly(sources, target, year, stored=pages),
+        "page_weight_med_monthly": rp.page_weight_med_monthly(sources, target, stored=pages),
+        "lighthouse_audits": rp.lighthouse_audits(sources, target, stored=lab_rows),
     }
 
 
+def report_frames(sources: Sources, country: str, technologies: list[str] | None = None,
+                  year: int = 2019) -> dict[str, DataFrame]:
+    """Each of the six reports computed for every cohort of a country at once (leading ``cohort`` column)."""
+    plan = co.plan_cohorts(sources, country, technologies or DEFAULT_TECHNOLOGIES)
+    return frames_for(sources, plan.cohorts, country, year)
+
+
 def stack_reports(frames: dict[str, DataFrame]) -> DataFrame:
     """One long frame ``(report, cohort, month, label, value)``."""
     parts = []

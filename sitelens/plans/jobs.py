@@ -18,6 +18,7 @@ from sitelens.operators import field_analysis as fa
 from sitelens.operators import reports as rp
 from sitelens.operators import scorecards as sc
 from sitelens.plans import cohort_pipeline, ingest
+from sitelens.plans import monthly_run as monthly
 from sitelens.session import scratch_path
 from sitelens.sources import periods, sinks
 from sitelens.sources.tables import Sources
@@ -170,6 +171,12 @@ def cohort_reports(spark: SparkSession, base_dir: str, country: str = DEFAULT_CO
                                           out_dir or scratch_path(spark, "exports"))
 
 
+def monthly_run(spark: SparkSession, base_dir: str, technologies: list[str] | None = None, year: int = 2019,
+                out_dir: str | None = None) -> DataFrame:
+    """Store every country's cohorts, publish the six reports over them and list what was published."""
+    return monthly.monthly_run(_sources(spark, base_dir), out_dir or scratch_path(spark, "monthly"), technologies, year)
+
+
 def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                                technologies: list[str] | None = None) -> DataFrame:
     """The 11 web-API pattern counts for the base cohort and every technology cohort."""

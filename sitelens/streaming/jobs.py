@@ -161,9 +161,11 @@ def start_page_profiles(reports: DataFrame, pages: DataFrame, paths: StreamPaths
     behind the newest row of its stream a row may still arrive: older ones are left out.
     Repeated reports and retried pages each form their own pairs.
     """
-    score = lab.category_score(lab.parse_report("report", categories=["performance"]), "performance")
-    reports = reports.where(F.col("url").isNotNull()).select(
-        "crawl_date", "client", "url", "fetched_at", lab.hundredfold(score).alias("performance")
+    parsed = reports.where(F.col("url").isNotNull()).select(
+        "crawl_date", "client", "url", "fetched_at", lab.parse_report("report", categories=["performance"]).alias("_p"))
+    reports = parsed.select(
+        "crawl_date", "client", "url", "fetched_at",
+        lab.hundredfold(lab.category_score(F.col("_p"), "performance")).alias("performance")
     ).withWatermark("fetched_at", disorder)
     pages = pages.select(
         F.col("crawl_date").alias("_crawl"), F.col("client").alias("_client"), F.col("url").alias("_url"), "pageid",
@@ -194,8 +196,8 @@ def start_audit_counts(stream: DataFrame, cohort: Cohort, paths: StreamPaths) ->
     rows = (stream.where((F.col("client") == "mobile") & on_time("fetched_at"))
             .withColumn(MATCH, strip_trailing_slashes("url"))
             .join(_cohort_side(cohort), MATCH, "left_semi"))
-    flags = rows.select("crawl_date", *audit_flags(
-        lab.parse_report("report", audits=lab.audit_paths())))
+    parsed = rows.select("crawl_date", lab.parse_report("report", audits=lab.audit_paths()).alias("_p"))
+    flags = parsed.select("crawl_date", *audit_flags(F.col("_p")))
     agg = flags.groupBy("crawl_date").agg(
         F.count(F.lit(1)).alias("pages"), *[F.sum(label).alias(label) for _, label in AUDITS])
     return _start_complete(agg, paths, "audit_counts")
