@@ -84,21 +84,23 @@ def _scores(parsed: Column) -> list[Column]:
             *[lab.hundredfold(lab.category_score(parsed, cid)).alias(label) for cid, label in CATEGORIES]]
 
 
-def lab_rows(sources: Sources, target: Target) -> DataFrame:
+def lab_rows(sources: Sources, target: Target, audits: bool = True) -> DataFrame:
     """What the two lab reports need of ``lighthouse``, stored after one scan and one parse.
 
     Mobile rows of the target's origins, slashes stripped, from first-of-month crawls and the
     newest one.  Only ``home`` rows are exact home pages; ``newest`` marks the newest crawl.
+    Without ``audits``, only the category scores are kept.
     """
     newest = latest_date(sources.lighthouse, "mobile")
     lh = sources.lighthouse.where((F.col("client") == "mobile") & (first_of_month() | (F.col("crawl_date") == newest)))
+    wanted = AUDITS if audits else []
 
     def prepare(d: DataFrame) -> DataFrame:
-        parsed = lab.parse_report("report", categories=lab.category_paths(), audits=lab.audit_paths())
+        parsed = lab.parse_report("report", categories=lab.category_paths(), audits=[aid for aid, _ in wanted])
         p = d.select(MATCH, "crawl_date", (F.col("url") == home_page_of(MATCH)).alias("home"),
                      (F.col("crawl_date") == newest).alias("newest"), "fetched_at", parsed.alias("_p"))
         return p.select(MATCH, "crawl_date", "home", "newest", "fetched_at", *_scores(F.col("_p")),
-                        *[lab.passes(lab.audit_score(F.col("_p"), aid)).alias(label) for aid, label in AUDITS])
+                        *[lab.passes(lab.audit_score(F.col("_p"), aid)).alias(label) for aid, label in wanted])
 
     return materialize(restrict(lh, strip_trailing_slashes("url"), _base(target), prepare), "lab-rows")
 

@@ -17,7 +17,7 @@ from sitelens.operators import crawl_analysis as ca
 from sitelens.operators import field_analysis as fa
 from sitelens.operators import reports as rp
 from sitelens.operators import scorecards as sc
-from sitelens.plans import cohort_pipeline, ingest
+from sitelens.plans import cohort_pipeline, ingest, restatement
 from sitelens.plans import monthly_run as monthly
 from sitelens.session import scratch_path
 from sitelens.sources import periods, sinks
@@ -177,6 +177,11 @@ def monthly_run(spark: SparkSession, base_dir: str, technologies: list[str] | No
     return monthly.monthly_run(_sources(spark, base_dir), out_dir or scratch_path(spark, "monthly"), technologies, year)
 
 
+def restate_lab_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly lab scores that late reports change: as published without them, and restated."""
+    return restatement.restate_lab_scores(_sources(spark, base_dir), out_dir or scratch_path(spark, "scores"))
+
+
 def api_adoption_by_technology(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
                                technologies: list[str] | None = None) -> DataFrame:
     """The 11 web-API pattern counts for the base cohort and every technology cohort."""

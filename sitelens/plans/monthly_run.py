@@ -53,7 +53,7 @@ def _publish_report(name: str, frame: DataFrame, cohorts: list[tuple[str, str]],
     spark = frame.sparkSession
     (spark.createDataFrame([(*cohort, header) for cohort in empty], "country string, cohort string, line string")
      .coalesce(1).write.mode("append").partitionBy(*KEYS).option("sep", "\x01").csv(f"{run_dir}/csv/{name}"))
-    nothing = spark.createDataFrame([], frame.drop(*KEYS).schema)
+    nothing = frame.drop(*KEYS).limit(0)
     with ThreadPoolExecutor(sinks.WRITERS) as pool:
         list(pool.map(lambda cohort: nothing.write.json(
             f"{run_dir}/json/{name}/" + "/".join(f"{key}={value}" for key, value in zip(KEYS, cohort))), empty))
