@@ -17,7 +17,7 @@ from sitelens.operators import crawl_analysis as ca
 from sitelens.operators import field_analysis as fa
 from sitelens.operators import reports as rp
 from sitelens.operators import scorecards as sc
-from sitelens.plans import cohort_pipeline, ingest, restatement
+from sitelens.plans import cohort_pipeline, ingest, paint_summaries, restatement
 from sitelens.plans import monthly_run as monthly
 from sitelens.session import scratch_path
 from sitelens.sources import periods, sinks
@@ -255,6 +255,11 @@ def local_origin_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return fa.local_origin_history(src.field_visits, src.country_summary)
 
 
+def paint_time_any_period(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Paint times of every country's local sites over any span of months, from stored monthly summaries."""
+    return paint_summaries.paint_time_any_period(_sources(spark, base_dir), out_dir or scratch_path(spark, "summaries"))
+
+
 def efconn_share_monthly(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Monthly share of each named connection type among the base cohort's field rows."""
     src = _sources(spark, base_dir)
