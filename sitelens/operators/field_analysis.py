@@ -241,3 +241,45 @@ def local_origin_history(field_visits: DataFrame, country_summary: DataFrame) ->
     return (ranges.withColumn("next_idx", F.col("last_idx") + 1)
             .join(after, ["country", "next_idx"], "left")
             .select("country", "origin", "valid_from", "valid_to"))
+
+
+def slowdown_alerts(metrics: DataFrame, least_months: int = 6, spreads: float = 2.0) -> DataFrame:
+    """Sites and months whose fast-paint share lies far below the mean of all earlier months.
+
+    ``metrics`` has one row per month and origin.  An alert needs ``least_months`` earlier months
+    that are not all alike, and a share more than ``spreads`` sample deviations below their mean.
+    Months without a share are left out; gaps and earlier alerts don't matter.
+    """
+    earlier = Window.partitionBy("origin").orderBy("yyyymm").rowsBetween(Window.unboundedPreceding, -1)
+    series = metrics.where(F.col("fast_fcp").isNotNull()).select(
+        "yyyymm", "origin", "fast_fcp", F.avg("fast_fcp").over(earlier).alias("usual"),
+        F.stddev_samp("fast_fcp").over(earlier).alias("spread"), F.count("fast_fcp").over(earlier).alias("months"),
+        (F.min("fast_fcp").over(earlier) < F.max("fast_fcp").over(earlier)).alias("varies"))
+    return series.where((F.col("months") >= least_months) & F.col("varies")
+                        & (F.col("fast_fcp") < F.col("usual") - spreads * F.col("spread"))).drop("varies")
+
+
+def listing_reconciliation(field_visits: DataFrame, country_summary: DataFrame) -> DataFrame:
+    """How the country-origin list and the field data differ, per month and country.
+
+    Both sources are reduced to one row per month, origin and country before they meet.  An
+    origin then has at most as many rows as there are countries.  Columns: origins ``listed`` and
+    ``seen``, those in one source only, and the seen origins that the list's errors keep out of
+    (``missed_local``) or put into (``false_local``) the country's local sites.
+    """
+    seen = field_visits.select("yyyymm", "country", "origin").distinct().select(
+        "*", F.lit(1).alias("seen"), F.lit(0).cast("long").alias("listings"))
+    listed = country_summary.where(F.col("country").isNotNull()).groupBy("yyyymm", "country", "origin").agg(
+        F.lit(0).alias("seen"), F.count(F.lit(1)).alias("listings"))
+    both = seen.unionByName(listed).groupBy("yyyymm", "origin", "country").agg(
+        F.max("seen").alias("seen"), F.sum("listings").alias("listings"))
+    of_origin = Window.partitionBy("yyyymm", "origin")
+    facts = both.select(
+        "yyyymm", "country", (F.col("seen") == 1).alias("seen"), (F.col("listings") > 0).alias("listed"),
+        (F.sum("seen").over(of_origin) == 1).alias("only_here"), (F.sum("listings").over(of_origin) == 1).alias("listed_once"))
+    is_seen = F.col("seen")
+    return facts.groupBy("yyyymm", "country").agg(
+        F.count_if("listed").alias("listed"), F.count_if(is_seen).alias("seen"),
+        F.count_if(F.col("listed") & ~is_seen).alias("only_listed"), F.count_if(is_seen & ~F.col("listed")).alias("only_seen"),
+        F.count_if(is_seen & F.col("only_here") & ~F.col("listed_once")).alias("missed_local"),
+        F.count_if(is_seen & ~F.col("only_here") & F.col("listed_once")).alias("false_local"))

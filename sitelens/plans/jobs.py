@@ -17,6 +17,7 @@ from sitelens.operators import crawl_analysis as ca
 from sitelens.operators import field_analysis as fa
 from sitelens.operators import reports as rp
 from sitelens.operators import scorecards as sc
+from sitelens.operators import technology_history as th
 from sitelens.plans import cohort_pipeline, ingest, paint_summaries, restatement
 from sitelens.plans import monthly_run as monthly
 from sitelens.session import scratch_path
@@ -588,3 +589,24 @@ def page_weight_by_technology(spark: SparkSession, base_dir: str, country: str =
     src = _sources(spark, base_dir)
     plan = co.plan_cohorts(src, country, technologies or DEFAULT_TECHNOLOGIES)
     return rp.page_weight_by_technology(src, plan.cohorts)
+
+
+def slowdown_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites and months with far fewer fast paints than the site's own history suggests."""
+    return fa.slowdown_alerts(ingest.merged_metrics(_sources(spark, base_dir).metrics_summary))
+
+
+def listing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Differences between the country-origin list and the field data, per month and country."""
+    src = _sources(spark, base_dir)
+    return fa.listing_reconciliation(src.field_visits, src.country_summary)
+
+
+def technology_switch_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fast-paint shares before and after sites adopt, drop, keep or do without each technology."""
+    return th.technology_switch_effect(_sources(spark, base_dir))
+
+
+def outdated_technology(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's local sites below the newest version of a technology seen in the newest crawl."""
+    return th.outdated_technology(_sources(spark, base_dir))
