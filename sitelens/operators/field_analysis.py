@@ -224,15 +224,20 @@ def stable_local_origins(field_visits: DataFrame, country_summary: DataFrame, co
 
 
 def local_origin_history(field_visits: DataFrame, country_summary: DataFrame) -> DataFrame:
-    """Validity ranges of every country's local origins over its present months.
+    """Validity ranges of every country's local origins over its present months."""
+    return validity_ranges(local_by_month(field_visits, country_summary),
+                           field_visits.select("country", "yyyymm").distinct())
+
+
+def validity_ranges(local: DataFrame, months: DataFrame) -> DataFrame:
+    """Ranges of ``local`` ``(country, yyyymm, origin)`` over the ``(country, yyyymm)`` of ``months``.
 
     A range is a maximal run of consecutive present months; ``valid_to`` is
     the first present month after the run, null when the run is still open.
     """
-    months = field_visits.select("country", "yyyymm").distinct()
     months = months.withColumn(
         "idx", F.row_number().over(Window.partitionBy("country").orderBy("yyyymm")) - 1)
-    local = local_by_month(field_visits, country_summary).join(months, ["country", "yyyymm"])
+    local = local.join(months, ["country", "yyyymm"])
     run = Window.partitionBy("country", "origin").orderBy("idx")
     islands = local.withColumn("grp", F.col("idx") - F.row_number().over(run))
     ranges = islands.groupBy("country", "origin", "grp").agg(

@@ -18,7 +18,7 @@ from sitelens.operators import field_analysis as fa
 from sitelens.operators import reports as rp
 from sitelens.operators import scorecards as sc
 from sitelens.operators import technology_history as th
-from sitelens.plans import cohort_pipeline, ingest, paint_summaries, restatement
+from sitelens.plans import cohort_pipeline, history, ingest, paint_summaries, restatement
 from sitelens.plans import monthly_run as monthly
 from sitelens.session import scratch_path
 from sitelens.sources import periods, sinks
@@ -250,10 +250,9 @@ def stable_local_origins(spark: SparkSession, base_dir: str, country: str = DEFA
     return fa.stable_local_origins(src.field_visits, src.country_summary, country)
 
 
-def local_origin_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validity ranges of every country's local origins across its field months."""
-    src = _sources(spark, base_dir)
-    return fa.local_origin_history(src.field_visits, src.country_summary)
+def local_origin_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validity ranges of every country's local origins, after merging the months the stored history lacks."""
+    return history.merge_months(_sources(spark, base_dir), out_dir or scratch_path(spark, "history"))
 
 
 def paint_time_any_period(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def restate_scores(rows: DataFrame, path: str) -> DataFrame:
     changed = result.where(~F.col("score").eqNullSafe(F.col("restated"))).select(*MONTH).distinct()
     replaced = result.join(changed, MONTH, "left_semi").select(
         "category", "published", F.col("restated").alias("score"), *MONTH)
-    sinks.write_table(replaced.repartition(*MONTH), path, MONTH, dynamic=True)
+    sinks.write_table(replaced, path, MONTH, dynamic=True)
     return result.select(*KEYS, "pages", "late", "published", "restated")
 
 

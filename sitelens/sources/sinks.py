@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.session import materialize
+
 POINTER = "_CURRENT"
 # Exports written at the same time; each is a job of one small task.
 WRITERS = 8
@@ -24,7 +26,16 @@ WRITERS = 8
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 dynamic: bool = False) -> None:
-    """Replace a Parquet table; with ``dynamic`` only the partitions present in ``df``."""
+    """Replace a Parquet table; with ``dynamic`` only the partitions present in ``df``.
+
+    Rows are gathered by partition first, so small partitions get one file and large ones
+    a few, however many tasks made them.  A plain replacement removes the old table when it starts,
+    so its rows are computed and stored before that.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(name) for name in partition_by])
+    if not dynamic:
+        df = materialize(df, "table")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -181,3 +181,28 @@ def test_loading_a_batch_again_replaces_its_rejects(spark, workdir):
 def test_crawl_loaders_store_all_rows_once(spark, src, workdir, load):
     first = spark_rows(load(src, workdir))
     assert first and spark_rows(load(src, workdir)) == first
+
+
+def test_loader_writes_few_files_however_many_tasks(spark, src, workdir):
+    spread = Sources(spark, dict(src.paths))
+    spread._cache["field_visits"] = src.field_visits.repartition(24)
+    table = ingest.load_field_visits(spread, workdir, batch="b")
+    months = src.field_visits.select("country", "yyyymm").distinct().count()
+    assert len(table.inputFiles()) == months
+
+
+def test_history_merged_in_steps_or_again_after_a_stop_is_the_same(spark, workdir):
+    src = Sources.from_dir(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    want = spark_rows(fa.local_origin_history(src.field_visits, src.country_summary))
+    for last in ("201805", "201806", "201912"):
+        part = Sources(spark, dict(src.paths))
+        part._cache["field_visits"] = src.field_visits.where(F.col("yyyymm") <= last)
+        got = history.merge_months(part, workdir)
+    assert_same_rows(spark_rows(got), want)
+    # The ranges were written but the months not noted: as if stopped in between.
+    whole = f"{workdir}/whole"
+    history.merge_months(src, whole)
+    stopped = f"{workdir}/stopped"
+    spark.read.parquet(f"{whole}/ranges").write.partitionBy("country").parquet(f"{stopped}/ranges")
+    assert_same_rows(spark_rows(history.merge_months(src, stopped)), want)
+    assert_same_rows(spark_rows(history.merge_months(src, stopped)), want)
