@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sitelens.llm import decontaminate, packing, quality, token_files
+from sitelens.llm import decontaminate, packing, quality, token_files, tokens
 from sitelens.llm.html_text import extract_text, main_text
 from sitelens.llm.tokens import read_tokenizer
 from sitelens.llm.transcripts import parse_transcripts
@@ -102,3 +102,13 @@ def test_transcript_roles(spark):
     got = parse_transcripts(spark.createDataFrame(rows, "conv_id string, line long, text string")).orderBy("turn").collect()
     assert [(r.role, r.text) for r in got][:2] == [("user", "How are you?\nTell me."), ("assistant", "Fine.")]
     assert got[-1].rendered == "<|assistant|>\nRest.<|end|>\n"
+
+
+@pytest.mark.parametrize("slot_bits, piece", [(22, 2**21), (5, 40)])
+def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, slot_bits, piece):
+    """Also with words that push each other out of the table, and texts cut between words."""
+    monkeypatch.setattr(tokens, "PIECE", piece)
+    encoder = tokens.WordEncoder(read_tokenizer(), slot_bits=slot_bits)
+    texts = ["", "\n\n", " a  b\tc \x01 d\x01e ", "x" * 300 + " y\n", "日本語 テキスト", "a b " * 200, "end ", *filter(None, TEXTS)]
+    for _ in range(2):
+        assert encoder.encode(texts) == [_ids(text, 0)[:-1].tobytes() for text in texts]
