@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 from sitelens.llm.hashing import BYTE_VALUES, span_hashes
 
 # Texts encoded at a time; bounds what a task holds besides one Arrow batch.
-SLICE = 1024
+SLICE = 512
 # Bytes of text looked up at a time.
-PIECE = 2**21
+PIECE = 2**19
 # Words given to the tokenizer as one text.
 JOINED = 16
 # Words with more ids are not remembered.

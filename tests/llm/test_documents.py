@@ -104,7 +104,7 @@ def test_transcript_roles(spark):
     assert got[-1].rendered == "<|assistant|>\nRest.<|end|>\n"
 
 
-@pytest.mark.parametrize("slot_bits, piece", [(22, 2**21), (5, 40)])
+@pytest.mark.parametrize("slot_bits, piece", [(22, 2**19), (5, 40)])
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, slot_bits, piece):
     """Also with words that push each other out of the table, and texts cut between words."""
     monkeypatch.setattr(tokens, "PIECE", piece)
