@@ -15,10 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.names import unused
+
 # Edits allowed per character of an item.
 ERROR_RATE = 0.06
 # Characters of items that one pass over the documents searches for.
 BLOCK_CHARS = 8_000_000
+# Items of fewer words are too common to tell a leak unless they are the whole document.
+LEAST_WORDS = 5
 _APART = re.compile(r"[\W_]+")
 
 
@@ -71,6 +75,8 @@ def items_in(text: str, items: list[tuple[int, str]], automaton: ahocorasick.Aut
     for end, (length, places) in automaton.iter(text):
         for k, start in places:
             item = items[k][1]
+            if item.count(" ") <= LEAST_WORDS and text != item:
+                continue
             budget = int(len(item) * rate)
             first = end + 1 - length - start
             # Hits of one copy lie within the budget of each other; one check covers them all.
@@ -105,7 +111,8 @@ def leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE) -> DataFr
 
     Case, punctuation and white space don't count.  ``distance`` is in characters
     and at most ``rate`` times the item's length.  Null or wordless texts match
-    nothing.  Items are searched in blocks of bounded size, one pass over the
+    nothing.  An item of fewer than LEAST_WORDS words, such as "Yes", counts only
+    where it is the whole document.  Items are searched in blocks of bounded size, one pass over the
     documents each, so their number is not limited by memory.
     """
     out = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, distance int")
@@ -128,5 +135,6 @@ def leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE) -> DataFr
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
     """``docs`` without the documents that hold a test item; rows without ``doc_id`` stay."""
-    found = leaks(docs, items, rate).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_leaked"), "left_anti")
+    key = unused(docs, "leaked")
+    found = leaks(docs, items, rate).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(found, docs["doc_id"] == F.col(key), "left_anti")

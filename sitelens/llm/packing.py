@@ -106,7 +106,9 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
         "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long")
 
     # Both small tables have a number of rows that `size` bounds, so broadcasting them is safe.
-    dealt = stored.join(F.broadcast(blocks), "length").withColumn(
+    # The caller's columns travel in one struct, so their names cannot clash with those used here.
+    dealt = stored.select("length", "doc_id", "piece", F.struct(*pieces.columns).alias("row")).join(
+        F.broadcast(blocks), "length").withColumn(
         "block", F.pmod(F.xxhash64("doc_id", "piece"), F.col("blocks"))).drop("blocks")
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("length", "block").count().select(
@@ -119,6 +121,6 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
     return ranked.join(
         F.broadcast(runs),
         (F.col("length") == F.col("run_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank")),
-    ).select(*pieces.columns,
+    ).select("row.*",
              (F.col("first_sequence") + F.floor(step / F.col("per_sequence"))).alias("sequence_id"),
              (F.col("first_offset") + step % F.col("per_sequence") * F.col("length")).alias("offset"))

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.names import unused
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 15
@@ -108,13 +110,14 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
         repeated_words(w).alias("n_repeat_words"),
         (F.aggregate(n_gram_buckets(w), F.lit(0.0), lambda total, b: total + F.get(table, b))
          / F.greatest(2 * F.size(w) - 1, F.lit(1))).alias("score")))
-    out = docs.withColumn("_facts", facts).withColumns({
-        "n_words": F.col("_facts.n_words"),
+    key = unused(docs, "facts")
+    out = docs.withColumn(key, facts).withColumns({
+        "n_words": F.col(f"{key}.n_words"),
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("_facts.n_repeat_words"),
-        "score": F.col("_facts.score"),
-    }).drop("_facts")
+        "n_repeat_words": F.col(f"{key}.n_repeat_words"),
+        "score": F.col(f"{key}.score"),
+    }).drop(key)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
