@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.buckets import classes, first_pairs, shared_buckets
+from sitelens.llm.buckets import SMALL, classes, first_pairs, shared_buckets
 from sitelens.llm.hashing import BASES, mix, numbered, window_hashes, words_of
+from sitelens.llm.names import unused
 from sitelens.session import materialize
 
 SHINGLE = 5
@@ -94,9 +95,8 @@ def _sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, content binary, size long, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts align."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts align; ``texts`` has ``(id, text)``."""
 
     def run(batches):
         for batch in batches:
@@ -129,9 +129,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = shared_buckets(firsts.select(F.col("first").alias("id"), "size", F.posexplode("bands").alias(
         "band", "sketch")).select("id", "size", F.xxhash64("band", "sketch").alias("hash")))
     pairs = materialize(first_pairs(members, SIMILARITY), "pairs")
-    links = materialize(_confirmed(pairs, docs), "links", release=True)
-    labels = classes(members, links, docs.select(F.col("doc_id").cast("long").alias("id"), "text"), SIMILARITY,
-                     shingles, lambda a, b: aligned_similarity(a, b) > 0)
+    # Only candidates' texts move on from here, and all later steps read this one copy.
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(
+        members.where(F.col("n") > SMALL).select("id")).distinct()
+    texts = materialize(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi"),
+                        "texts", release=True)
+    links = materialize(_confirmed(pairs, texts), "links", release=True)
+    labels = classes(members, links, texts, SIMILARITY, shingles, lambda a, b: aligned_similarity(a, b) > 0)
     found = sketched.join(firsts.select("content", "first"), "content").join(
         labels, F.col("first") == F.col("node"), "left").groupBy("doc_id").agg(
         F.min(F.coalesce("label", "first")).alias("class_id"))
@@ -141,5 +145,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each class; rows without ``doc_id`` stay."""
-    extra = near_duplicate_classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, docs["doc_id"] == F.col("_extra"), "left_anti")
+    key = unused(docs, "extra")
+    extra = near_duplicate_classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias(key))
+    return docs.join(extra, docs["doc_id"] == F.col(key), "left_anti")
