@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitelens.llm.buckets import classes, first_pairs, shared_buckets
 from sitelens.llm.hashing import BASES, mix, span_hashes, window_hashes
+from sitelens.llm.names import unused
 from sitelens.session import materialize
 
 SHINGLE = 8
@@ -50,12 +51,25 @@ def line_shingles(line: str) -> np.ndarray:
     return np.unique(window_hashes(mix(chars), SHINGLE))
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the sets of character shingles."""
-    one, other = ({text.strip()[i:i + SHINGLE] for i in range(len(text.strip()) - SHINGLE + 1)}
-                  for text in (a, b))
-    both = len(one & other)
-    return both / (len(one) + len(other) - both) if both else 0.0
+def similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """Jaccard similarity of the sets of character shingles of each pair of lines.
+
+    Hashes of 56 bits stand for shingles, and the place in a run of 256 pairs fills the rest.
+    """
+    out = np.zeros(len(a))
+    for at in range(0, len(a), 256):
+        sides = []
+        for lines in (a[at:at + 256], b[at:at + 256]):
+            hashes = [window_hashes(mix(np.frombuffer(line.strip().encode("utf-32-le"), dtype=np.uint32).astype(
+                np.uint64)), SHINGLE) for line in lines]
+            pair = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(56), [len(x) for x in hashes])
+            sides.append(np.unique(np.concatenate(hashes) >> np.uint64(8) | pair))
+        either = np.sort(np.concatenate(sides))
+        shared = either[1:][either[1:] == either[:-1]]
+        size = min(256, len(a) - at)
+        both, total = (np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=size) for x in (shared, either))
+        out[at:at + size] = both / np.maximum(total - both, 1)
+    return out
 
 
 def _lines(docs: DataFrame, with_bands: bool) -> DataFrame:
@@ -113,7 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
+        return pd.Series(similarities(a.tolist(), b.tolist()))
 
     links = materialize(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(
         alike("text_a", "text_b") >= SIMILARITY).select("a", "b"), "line-links")
@@ -135,7 +149,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Other lines stay unchanged and in order.  A document that loses all its text
     becomes an empty text.
     """
-    removed = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+    key, gone_lines = unused(docs, "of_doc"), unused(docs, "gone_lines")
+    removed = repeated_lines(docs).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(gone_lines))
 
     @F.pandas_udf("string")
     def keep(text: pd.Series, lines: pd.Series) -> pd.Series:
@@ -146,7 +161,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             return "\n".join(line for k, line in enumerate(whole.split("\n")) if k not in numbers)
         return pd.Series([one(*x) for x in zip(text, lines)], dtype=object)
 
-    return docs.join(removed, docs["doc_id"] == F.col("_id"), "left").select(
-        *[keep("text", "_lines").alias("text") if name == "text" else docs[name]
+    return docs.join(removed, docs["doc_id"] == F.col(key), "left").select(
+        *[keep("text", gone_lines).alias("text") if name == "text" else docs[name]
           for name in docs.columns if name != "n_lines_removed"],
-        F.coalesce(F.array_size("_lines"), F.lit(0)).cast("long").alias("n_lines_removed"))
+        F.coalesce(F.array_size(gone_lines), F.lit(0)).cast("long").alias("n_lines_removed"))

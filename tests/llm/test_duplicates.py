@@ -160,7 +160,7 @@ def test_families_of_lines_match_all_candidates(spark):
     bands = lines.line_bands(family)
     label = list(range(len(family)))
     for a, b in combinations(range(len(family)), 2):
-        if (bands[a] == bands[b]).any() and lines.similarity(family[a], family[b]) >= lines.SIMILARITY:
+        if (bands[a] == bands[b]).any() and lines.similarities([family[a]], [family[b]])[0] >= lines.SIMILARITY:
             label = [label[a] if k == label[b] else k for k in label]
     docs = spark.createDataFrame(list(enumerate(family)), "doc_id long, text string")
     got = {r.doc_id for r in lines.repeated_lines(docs).collect()}
