@@ -19,7 +19,7 @@ from sitelens.sources.schemas import SCHEMAS
 from sitelens.sources.tables import Sources
 from sitelens.streaming import jobs as sj
 from tests.helpers import assert_same_rows, spark_rows
-from tests.tables import A, write_tables
+from tests.tables import A, field, listed, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +195,27 @@ def test_stream_jobs_resume_where_they_stopped(spark, data_root, name, table):
         got = getattr(jobs, name)(spark, folder, state_dir=f"{folder}/_state")
     want = getattr(jobs, name)(spark, base)
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+@pytest.mark.parametrize("name, count, rows, total", [
+    ("stream_api_adoption", "websites", 11, 1),
+    ("stream_page_profiles", "pageid", 1, 1),
+])
+def test_stream_jobs_read_tables_stored_as_folders(spark, name, count, rows, total, partitioned):
+    page = {"crawl_date": "2019_07_01", "client": "mobile", "url": A + "/", "page": A + "/",
+            "fetched_at": dt.datetime(2019, 7, 2), "started_at": dt.datetime(2019, 7, 2)}
+    src = write_tables(
+        spark, field_visits=[field("id", "201907", A, "4G")], country_summary=[listed("201907", "id", A)],
+        lighthouse=[{**page, "report": '{"audits":{"viewport":{"score":1}}}'}],
+        summary_pages=[{**page, "pageid": 1, "bytesTotal": 2048}],
+        response_bodies=[{**page, "requestid": 1, "body": "<picture>"}])
+    folder = os.path.dirname(src.paths["lighthouse"])
+    if partitioned:
+        folder = tempfile.mkdtemp(prefix="sitelens-partitioned-")
+        for table in SCHEMAS:
+            keys = {"field_visits": ["country", "yyyymm"], "country_summary": ["yyyymm"], "metrics_summary": ["yyyymm"]}
+            src.table(table).write.partitionBy(*keys.get(table, ["crawl_date", "client"])).parquet(f"{folder}/{table}.parquet")
+    got = getattr(jobs, name)(spark, folder).collect()
+    assert (len(got), sum(r[count] for r in got)) == (rows, total)
+    assert all(r[0] is not None for r in got)
