@@ -203,6 +203,7 @@ def test_stream_jobs_resume_where_they_stopped(spark, data_root, name, table):
     ("stream_page_profiles", "pageid", 1, 1),
     ("stream_audit_counts", "count", 33, 1),
     ("stream_crawl_daily", "pages", 1, 1),
+    ("stream_efconn_counts", "counts", 1, 1),
 ])
 def test_stream_jobs_read_tables_stored_as_folders(spark, name, count, rows, total, partitioned):
     page = {"crawl_date": "2019_07_01", "client": "mobile", "url": A + "/", "page": A + "/",
