@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.catalog import FCP_BIN_STARTS
 from sitelens.operators.cohorts import local_by_month
+from sitelens.session import materialize, small_tasks
 
 
 def origin_lifetime(field_visits: DataFrame) -> DataFrame:
@@ -283,8 +284,10 @@ def listing_reconciliation(field_visits: DataFrame, country_summary: DataFrame)
         "yyyymm", "country", (F.col("seen") == 1).alias("seen"), (F.col("listings") > 0).alias("listed"),
         (F.sum("seen").over(of_origin) == 1).alias("only_here"), (F.sum("listings").over(of_origin) == 1).alias("listed_once"))
     is_seen = F.col("seen")
-    return facts.groupBy("yyyymm", "country").agg(
+    counts = facts.groupBy("yyyymm", "country").agg(
         F.count_if("listed").alias("listed"), F.count_if(is_seen).alias("seen"),
         F.count_if(F.col("listed") & ~is_seen).alias("only_listed"), F.count_if(is_seen & ~F.col("listed")).alias("only_seen"),
         F.count_if(is_seen & F.col("only_here") & ~F.col("listed_once")).alias("missed_local"),
         F.count_if(is_seen & ~F.col("only_here") & F.col("listed_once")).alias("false_local"))
+    with small_tasks(field_visits.sparkSession, field_visits.count() + country_summary.count()):
+        return materialize(counts, "listing-reconciliation")

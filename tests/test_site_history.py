@@ -7,6 +7,7 @@ import statistics
 
 import pytest
 
+from sitelens import session
 from sitelens.operators import field_analysis as fa
 from sitelens.operators import technology_history as th
 from tests.tables import field, listed, write_tables
@@ -89,3 +90,14 @@ def test_listing_errors_and_balance(spark):
     assert all(r.listed - r.only_listed == r.seen - r.only_seen for r in rows)
     assert sorted(map(tuple, rows)) == [
         ("201906", "au", 1, 0, 1, 0, 0, 0), ("201907", "id", 3, 4, 0, 1, 2, 1), ("201907", "jp", 1, 1, 1, 1, 0, 1)]
+
+
+def test_listing_reconciliation_gets_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(fa, "materialize", lambda df, _name: df.rdd.getNumPartitions())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for sites in (2, 20):
+        src = write_tables(spark, field_visits=[field("id", "201907", f"https://{i}.example") for i in range(sites)],
+                           country_summary=[listed("201907", "id", f"https://{i}.example") for i in range(sites)])
+        assert fa.listing_reconciliation(src.field_visits, src.country_summary) == sites
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
