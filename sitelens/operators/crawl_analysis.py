@@ -12,7 +12,7 @@ from sitelens.operators.cohorts import MATCH, Cohort, restrict
 from sitelens.operators.field_analysis import item_sets, pair_counts
 from sitelens.operators.quantiles import exact_ranks
 from sitelens.operators.reports import resource_bytes
-from sitelens.session import materialize
+from sitelens.session import materialize, small_tasks
 from sitelens.sources.periods import crawl_midnight_seconds, first_of_month, latest_date
 from sitelens.sources.schemas import CRAWL_TIME_COLUMN
 from sitelens.sources.tables import Sources
@@ -373,4 +373,6 @@ def duplicate_row_summary(sources: Sources) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+    out = out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+    with small_tasks(sources.spark, max(sources.table(name).count() for name in SCHEMAS)):
+        return materialize(out, "duplicate-rows")

@@ -243,6 +243,23 @@ def test_missing_country_fails_clearly(spark):
         latest_field_month_frame(src.field_visits, "id").collect()
 
 
+def test_duplicate_row_summary_gets_more_tasks_with_more_rows(spark, monkeypatch):
+    from sitelens import session
+    from sitelens.operators import crawl_analysis
+
+    partitions = []
+
+    def store(df, _name):
+        partitions.append(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(crawl_analysis, "materialize", store)
+    src = write_tables(spark, field_visits=[field("id", "201907", A)] * 3 + [field("id", "201907", f"{A}/{i}") for i in range(7)])
+    rows = {r.table_name: (r.rows, r.distinct_rows, r.repeated) for r in crawl_analysis.duplicate_row_summary(src).collect()}
+    assert partitions == ["5"] and rows["field_visits"] == (10, 8, 2) and rows["lighthouse"] == (0, 0, 0)
+
+
 def test_distinct_rows_tell_null_empty_and_similar_texts_apart(spark):
     from sitelens.operators.crawl_analysis import distinct_rows
 
