@@ -14,7 +14,7 @@ from sitelens.llm.hashing import BYTE_VALUES, span_hashes
 # Texts encoded at a time; bounds what a task holds besides one Arrow batch.
 SLICE = 512
 # Bytes of text looked up at a time.
-PIECE = 2**19
+PIECE = 2**18
 # Words given to the tokenizer as one text.
 JOINED = 16
 # Words with more ids are not remembered.
@@ -44,7 +44,7 @@ class WordEncoder:
     so memory is bounded, at about 30 bytes a slot.  Other tokenizers encode whole texts.
     """
 
-    def __init__(self, definition: str, slot_bits: int = 22):
+    def __init__(self, definition: str, slot_bits: int = 20):
         self.tokenizer = Tokenizer.from_str(definition)
         small = self.tokenizer.get_vocab_size() <= 2**16
         self.slots = np.uint64(2**slot_bits - 1)

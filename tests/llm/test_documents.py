@@ -5,13 +5,16 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sitelens.llm import decontaminate, packing, quality, token_files, tokens
 from sitelens.llm.html_text import extract_text, main_text
 from sitelens.llm.tokens import read_tokenizer
 from sitelens.llm.transcripts import parse_transcripts
+from sitelens.session import materialize
 
 TEXTS = ["one two three", None, "", "Ünïcode \x01 wörds\x1cand <|endoftext|> marks", "many words " * 900, "one two three"]
 
@@ -112,3 +115,18 @@ def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, slot_bits, pi
     texts = ["", "\n\n", " a  b\tc \x01 d\x01e ", "x" * 300 + " y\n", "日本語 テキスト", "a b " * 200, "end ", *filter(None, TEXTS)]
     for _ in range(2):
         assert encoder.encode(texts) == [_ids(text, 0)[:-1].tobytes() for text in texts]
+
+
+def test_stored_steps_hand_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("text"))
+    found = [row["size"] for row in materialize(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 40 * 500_000 and max(found) < 6_000_000
+
+
+def test_remembered_words_take_little_memory():
+    encoder = tokens.WordEncoder(read_tokenizer())
+    assert encoder.hashes.nbytes + encoder.lengths.nbytes + encoder.ids.nbytes < 40_000_000
