@@ -6,8 +6,6 @@ sum, so all windows of an array cost one pass whatever their size.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -17,34 +15,66 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    steps = np.ones((2, n), dtype=np.uint64)
+# Longer tables of powers are made anew for each call, so that one huge text doesn't stay in memory.
+KEPT_POWERS = 2**21
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(n: int, base: int) -> np.ndarray:
+    """Powers of ``base`` and of its inverse, ``n`` of each at least."""
+    if base in _POWERS and _POWERS[base].shape[1] >= n:
+        return _POWERS[base]
+    steps = np.ones((2, 1 << n.bit_length()), dtype=np.uint64)
     steps[0, 1:], steps[1, 1:] = base, pow(base, -1, 2**64)
-    power, inverse = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return power, inverse
+    np.cumprod(steps, axis=1, out=steps)
+    if steps.shape[1] <= KEPT_POWERS:
+        _POWERS[base] = steps
+    return steps
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASES[0]) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair; equal contents hash alike wherever they stand."""
-    size = 1 << max(len(values), 1).bit_length()
-    power, inverse = _powers(size, base)
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting is much faster here than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Per value, whether it is in ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    known = np.sort(known)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of ``values`` times the powers of ``base``, and the powers of its inverse."""
+    power, inverse = _powers(len(values) + 1, base)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:len(values)], out=sums[1:])
+    return sums, inverse
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASES[0]) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each pair; equal contents hash alike wherever they stand."""
+    sums, inverse = _sums(values, base)
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def window_hashes(values: np.ndarray, size: int, base: int = BASES[0]) -> np.ndarray:
     """Hash of every run of ``size`` values; none if there are fewer."""
-    starts = np.arange(max(len(values) - size + 1, 0))
-    return span_hashes(values, starts, starts + size, base)
+    n = max(len(values) - size + 1, 0)
+    sums, inverse = _sums(values, base)
+    return mix((sums[size:size + n] - sums[:n]) * inverse[:n])
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

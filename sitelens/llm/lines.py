@@ -18,26 +18,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.buckets import classes, first_pairs, shared_buckets
-from sitelens.llm.hashing import BASES, mix, span_hashes, window_hashes
+from sitelens.llm.hashing import BASES, mix, sorted_distinct, window_hashes
 from sitelens.llm.names import unused
 from sitelens.session import materialize
 
 SHINGLE = 8
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
+# Texts hashed at a time; the arrays of more would not fit a processor's cache.
+SLICE = 32
 _SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASES[0])) >> np.uint64(32)).astype(
     np.uint32) | np.uint32(1)
 LINE = "doc_id long, line int"
 
 
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of all lines, one line after the other, and the number of each line's."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    lengths = np.array([len(line) for line in lines], dtype=np.int64)
+    hashed = window_hashes(mix(chars), SHINGLE)
+    # Shingles that would run into the next line are left out.
+    whole = np.ones(len(hashed) + SHINGLE, dtype=bool)
+    ends = np.cumsum(lengths)
+    for back in range(1, SHINGLE):
+        whole[(ends - back)[lengths >= back]] = False
+    return hashed[whole[:len(hashed)]], np.maximum(lengths - SHINGLE + 1, 0)
+
+
 def line_bands(lines: list[str]) -> np.ndarray:
     """One row of BANDS hashes per line; every line has at least SHINGLE characters."""
-    chars = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    sizes = np.array([len(line) - SHINGLE + 1 for line in lines])
+    hashed, sizes = _shingles(lines)
+    hashed = (hashed >> np.uint64(32)).astype(np.uint32)
     firsts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    # Start of each shingle: shingles that would run into the next line are skipped.
-    starts = np.arange(sizes.sum()) + np.repeat(np.arange(len(lines)) * (SHINGLE - 1), sizes)
-    hashed = (span_hashes(mix(chars), starts, starts + SHINGLE) >> np.uint64(32)).astype(np.uint32)
     least = np.stack([np.minimum.reduceat(hashed * seed, firsts) for seed in _SEEDS], axis=1).astype(np.uint64)
     bands = np.zeros((len(lines), BANDS), dtype=np.uint64)
     for row in range(ROWS):
@@ -48,7 +60,7 @@ def line_bands(lines: list[str]) -> np.ndarray:
 def line_shingles(line: str) -> np.ndarray:
     """Hashes of the distinct shingles of one line."""
     chars = np.frombuffer(line.strip().encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    return np.unique(window_hashes(mix(chars), SHINGLE))
+    return sorted_distinct(window_hashes(mix(chars), SHINGLE))
 
 
 def similarities(a: list[str], b: list[str]) -> np.ndarray:
@@ -60,10 +72,9 @@ def similarities(a: list[str], b: list[str]) -> np.ndarray:
     for at in range(0, len(a), 256):
         sides = []
         for lines in (a[at:at + 256], b[at:at + 256]):
-            hashes = [window_hashes(mix(np.frombuffer(line.strip().encode("utf-32-le"), dtype=np.uint32).astype(
-                np.uint64)), SHINGLE) for line in lines]
-            pair = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(56), [len(x) for x in hashes])
-            sides.append(np.unique(np.concatenate(hashes) >> np.uint64(8) | pair))
+            hashes, sizes = _shingles([line.strip() for line in lines])
+            pair = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(56), sizes)
+            sides.append(sorted_distinct(hashes >> np.uint64(8) | pair))
         either = np.sort(np.concatenate(sides))
         shared = either[1:][either[1:] == either[:-1]]
         size = min(256, len(a) - at)
@@ -77,20 +88,19 @@ def _lines(docs: DataFrame, with_bands: bool) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
                 found = [(doc, k, line.strip())
                          for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
                          if doc is not None and text for k, line in enumerate(text.split("\n")) if line.strip()]
                 arrays = [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int32()),
                           pa.array([blake2b(x[2].encode(), digest_size=16).digest() for x in found], pa.binary())]
                 if with_bands:
-                    bands: list = [[]] * len(found)
-                    long = [i for i, x in enumerate(found) if len(x[2]) >= SHINGLE]
-                    if long:
-                        for i, row in zip(long, line_bands([found[i][2] for i in long])):
-                            bands[i] = row
-                    arrays.append(pa.array(bands, pa.list_(pa.int64())))
+                    long = np.array([len(x[2]) >= SHINGLE for x in found], dtype=bool)
+                    bands = line_bands([x[2] for x in found if len(x[2]) >= SHINGLE]) if long.any() else np.empty(
+                        0, dtype=np.int64)
+                    ends = np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32)
+                    arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel())))
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "line", "content", "bands"][:len(arrays)])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -172,3 +173,27 @@ def test_empty_tables(spark):
     for run in (phrases.drop_repeated_phrases, passages.drop_repeated_passages, lines.drop_repeated_lines,
                 near_duplicates.near_duplicate_classes):
         assert run(docs).agg(F.count("*")).first()[0] == 0
+
+
+def test_comparing_lines_costs_little_more_than_sorting_their_shingles():
+    """Each line has its own shingles, so a slow way to tell them apart shows."""
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghij", k=330)) for _ in range(256)]
+    numbers = np.random.default_rng(5).integers(0, 2**63, 256 * 330).astype(np.uint64)
+
+    def least_time(work):
+        took = []
+        for _ in range(7):
+            start = time.process_time()
+            work()
+            took.append(time.process_time() - start)
+        return min(took)
+
+    assert (lines.similarities(texts, texts) == 1).all()
+    assert least_time(lambda: lines.similarities(texts, texts)) < 4 * least_time(
+        lambda: np.sort(numbers, kind="stable"))
+
+
+def test_similarity_of_lines_without_shingles():
+    pairs = [("abc", "abc"), ("abcdefgh", "abcdefgh"), ("", "abcdefghi"), ("abcdefghi", "abcdefghX"), ("abcdefghij", "xy")]
+    assert lines.similarities(*map(list, zip(*pairs))).tolist() == [0, 1, 0, 1 / 3, 0]
