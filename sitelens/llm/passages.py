@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.hashing import BYTE_VALUES, anchors, window_hashes
+from sitelens.llm.hashing import BYTE_VALUES, among, anchors, window_hashes
 from sitelens.llm.phrases import searched_phrases, text_copies
 from sitelens.llm.suffix_sort import repeats_previous, sort_suffixes
 from sitelens.session import materialize
 
 WINDOW = 50
 # Segment bytes sorted at a time; a shard ends only between two phrases.
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 500_000
+# Texts hashed at a time; the arrays of more would not fit a processor's cache.
+SLICE = 32
 NEVER = np.uint64(2**64 - 1)
 
 
@@ -48,8 +50,8 @@ def _phrases(data: np.ndarray, owner: np.ndarray, window: int) -> tuple[np.ndarr
 
 def _raw_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
+        for at in range(0, batch.num_rows, SLICE):
+            part = batch.slice(at, SLICE)
             yield part, [(text or "").encode() for text in part.column("text").to_pylist()]
 
 
@@ -81,7 +83,7 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
             at, hashes = _phrases(data, owner, window)
             known = part.column("phrases")
             wanted = np.concatenate([np.asarray(x.values) for x in known]).view(np.uint64)
-            mine = np.isin(hashes, np.unique(wanted))
+            mine = among(hashes, wanted)
             at, hashes = at[mine], hashes[mine]
             of = owner[at]
             ends = first + np.array([len(x) for x in raw])
