@@ -27,8 +27,11 @@ PART = 500
 
 def shared_buckets(banded: DataFrame) -> DataFrame:
     """The rows of ``(id, hash, ...)`` whose ``hash`` has several, with their number ``n``."""
-    sizes = banded.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    return materialize(banded.join(sizes, "hash"), "buckets", release=True)
+    # Counting ids, not rows, lets both sides of the join read one shuffle.  Few hashes are shared, so
+    # looking those up spares a sort of all rows.
+    dealt = banded.repartition("hash")
+    sizes = dealt.groupBy("hash").agg(F.count("id").alias("n")).where("n > 1")
+    return materialize(dealt.join(sizes.hint("shuffle_hash"), "hash"), "buckets", release=True)
 
 
 def first_pairs(members: DataFrame, least: float) -> DataFrame:
@@ -60,10 +63,14 @@ def links_between(keys: list[np.ndarray], labels: np.ndarray, searching: np.ndar
     labels = labels.copy()
     sizes = np.array([len(x) for x in keys])
     ends = np.cumsum(sizes)
-    shingle = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    holders = np.repeat(np.arange(len(keys)), sizes)[np.argsort(shingle, kind="stable")]
-    last = np.cumsum(np.bincount(shingle))
-    first = last - np.bincount(shingle)
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    holders = np.repeat(np.arange(len(keys)), sizes)[order]
+    starts = np.concatenate([[True], every[order][1:] != every[order][:-1]])[:len(every)]
+    shingle = np.empty(len(every), dtype=np.int64)
+    shingle[order] = np.cumsum(starts) - 1
+    first = np.flatnonzero(starts)
+    last = np.append(first[1:], len(every))
     for a in searching.tolist():
         mine = shingle[ends[a] - sizes[a]:ends[a]]
         both = np.bincount(np.concatenate([holders[i:j] for i, j in zip(first[mine].tolist(), last[mine].tolist())]),

@@ -14,6 +14,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 # Texts hashed at a time; the arrays of more would not fit a processor's cache.
 SLICE = 32
+PAIRS = 64
 _SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASES[0])) >> np.uint64(32)).astype(
     np.uint32) | np.uint32(1)
 LINE = "doc_id long, line int"
@@ -66,25 +68,27 @@ def line_shingles(line: str) -> np.ndarray:
 def similarities(a: list[str], b: list[str]) -> np.ndarray:
     """Jaccard similarity of the sets of character shingles of each pair of lines.
 
-    Hashes of 56 bits stand for shingles, and the place in a run of 256 pairs fills the rest.
+    Hashes of 57 bits stand for shingles.  The place in a run of PAIRS pairs stands before them
+    and the side of the pair after them, so one sort brings equal shingles of a pair together.
     """
     out = np.zeros(len(a))
-    for at in range(0, len(a), 256):
-        sides = []
-        for lines in (a[at:at + 256], b[at:at + 256]):
-            hashes, sizes = _shingles([line.strip() for line in lines])
-            pair = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(56), sizes)
-            sides.append(sorted_distinct(hashes >> np.uint64(8) | pair))
-        either = np.sort(np.concatenate(sides))
-        shared = either[1:][either[1:] == either[:-1]]
-        size = min(256, len(a) - at)
-        both, total = (np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=size) for x in (shared, either))
+    for at in range(0, len(a), PAIRS):
+        size = min(PAIRS, len(a) - at)
+        hashes, sizes = _shingles([line.strip() for line in a[at:at + size] + b[at:at + size]])
+        places = np.arange(size, dtype=np.uint64) << np.uint64(58)
+        marks = np.repeat(np.concatenate([places, places | np.uint64(1)]), sizes)
+        either = sorted_distinct(hashes >> np.uint64(7) << np.uint64(1) | marks)
+        shared = either[1:][either[1:] ^ either[:-1] == 1]
+        both, total = (np.bincount((x >> np.uint64(58)).astype(np.int64), minlength=size) for x in (shared, either))
         out[at:at + size] = both / np.maximum(total - both, 1)
     return out
 
 
 def _lines(docs: DataFrame, with_bands: bool) -> DataFrame:
-    """``(doc_id, line, content[, bands])`` of every line that is not blank."""
+    """``(doc_id, line, content[, bands])`` of every line that is not blank.
+
+    ``bands`` has the eight bytes of each hash in a row, which costs far less to store than an array.
+    """
 
     def run(batches):
         for batch in batches:
@@ -99,19 +103,22 @@ def _lines(docs: DataFrame, with_bands: bool) -> DataFrame:
                     long = np.array([len(x[2]) >= SHINGLE for x in found], dtype=bool)
                     bands = line_bands([x[2] for x in found if len(x[2]) >= SHINGLE]) if long.any() else np.empty(
                         0, dtype=np.int64)
-                    ends = np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32)
-                    arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel())))
+                    ends = np.concatenate([[0], np.cumsum(long * BANDS * 8)]).astype(np.int32)
+                    arrays.append(pa.Array.from_buffers(
+                        pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(bands.tobytes())]))
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "line", "content", "bands"][:len(arrays)])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, f"{LINE}, content binary" + (", bands array<long>" if with_bands else ""))
+        run, f"{LINE}, content binary" + (", bands binary" if with_bands else ""))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(id, text)`` of the lines in ``wanted``, which has ``id`` and ``at`` (doc_id and line)."""
     places = wanted.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("id", "at.line")).alias("places"))
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(places, "doc_id").select(
+    # Looking up the places spares a sort of all texts.
+    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        places.hint("shuffle_hash"), "doc_id").select(
         "places", F.split("text", "\n").alias("lines"))
     return lines.select(F.explode(F.transform("places", lambda x: F.struct(
         x["id"].alias("id"), F.get("lines", x["line"]).alias("text")))).alias("x")).select("x.*").where(
@@ -130,7 +137,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"), F.first("bands").alias("bands")
     ).withColumn("id", F.xxhash64("content")), "lines", release=True)
     # Hashes of different bands never meet, so the band itself isn't needed.
-    members = shared_buckets(distinct.select("id", F.explode("bands").alias("hash"))).withColumn("size", F.lit(1))
+    hashes = F.array(*[F.xxhash64(F.substring("bands", 8 * band + 1, 8)) for band in range(BANDS)])
+    members = shared_buckets(distinct.where(F.length("bands") > 0).select(
+        "id", F.explode(hashes).alias("hash"))).withColumn("size", F.lit(1))
     pairs = materialize(first_pairs(members, SIMILARITY), "line-pairs", release=True)
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = materialize(_texts(docs, distinct.select("id", "at").join(wanted, "id")), "line-texts", release=True)
@@ -149,7 +158,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # The line that stays, for each content that occurs again or follows a similar one.
     stays = distinct.select("content", "n", "at", "id").join(first_lines, "id", "left").select(
         "content", "n", "at", F.coalesce("stays", "at").alias("stays")).where("n > 1 or at != stays")
-    return _lines(docs, False).join(stays.select("content", "stays"), "content").where(
+    return _lines(docs, False).join(stays.select("content", "stays").hint("shuffle_hash"), "content").where(
         F.struct("doc_id", "line") != F.col("stays")).select("doc_id", "line")
 
 
@@ -162,16 +171,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     key, gone_lines = unused(docs, "of_doc"), unused(docs, "gone_lines")
     removed = repeated_lines(docs).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(gone_lines))
 
-    @F.pandas_udf("string")
-    def keep(text: pd.Series, lines: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def keep(text: pa.Array, lines: pa.Array) -> pa.Array:
         def one(whole, gone):
-            if gone is None or whole is None:
-                return whole
-            numbers = set(gone.tolist())
+            numbers = set(gone)
             return "\n".join(line for k, line in enumerate(whole.split("\n")) if k not in numbers)
-        return pd.Series([one(*x) for x in zip(text, lines)], dtype=object)
+        changed = pc.and_(text.is_valid(), lines.is_valid())
+        shorter = [one(*x) for x in zip(text.filter(changed).to_pylist(), lines.filter(changed).to_pylist())]
+        return pc.replace_with_mask(text, changed, pa.array(shorter, text.type))
 
-    return docs.join(removed, docs["doc_id"] == F.col(key), "left").select(
+    return docs.join(removed.hint("shuffle_hash"), docs["doc_id"] == F.col(key), "left").select(
         *[keep("text", gone_lines).alias("text") if name == "text" else docs[name]
           for name in docs.columns if name != "n_lines_removed"],
         F.coalesce(F.array_size(gone_lines), F.lit(0)).cast("long").alias("n_lines_removed"))

@@ -168,6 +168,14 @@ def test_families_of_lines_match_all_candidates(spark):
     assert got == {i for i, k in enumerate(label) if label.index(k) != i}
 
 
+def test_bands_of_lines_are_stored_as_bytes(spark):
+    """Lines under a shingle's length have none; the lines are made up."""
+    docs = spark.createDataFrame([(1, "a line of some length\nshort\nanother line of text")], "doc_id long, text string")
+    got = {r.line: bytes(r.bands) for r in lines._lines(docs, True).collect()}
+    first, last = lines.line_bands(["a line of some length", "another line of text"])
+    assert got == {0: first.tobytes(), 1: b"", 2: last.tobytes()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for run in (phrases.drop_repeated_phrases, passages.drop_repeated_passages, lines.drop_repeated_lines,
